@@ -68,12 +68,11 @@ class StoredTable:
     preview: list = field(default_factory=list)
 
 
-def store_table(df: DataFrame, root: str, name: str) -> StoredTable:
-    """Store ``df`` as the new full content of table ``name``.
+def stage_table(df: DataFrame, root: str, name: str) -> StoredTable:
+    """Write ``df`` as a new, not yet visible version of table ``name``.
 
     The row count is observed while writing, so the data is scanned once.
     """
-    spark = df.sparkSession
     if not df.columns:
         raise ValueError("a stored table needs at least one column; give the empty table a schema")
     version = _new_version()
@@ -81,6 +80,19 @@ def store_table(df: DataFrame, root: str, name: str) -> StoredTable:
     obs = Observation(f"store_{name}_{version}".replace("-", "_"))
     df.observe(obs, F.count(F.lit(1)).alias("num_records")).write.mode("errorifexists").parquet(path)
     num_records = int(obs.get["num_records"])
-    fs, marker = _fs_path(spark, f"{root}/{name}/{COMMITS}/{version}")
-    fs.create(marker, False).close()
     return StoredTable(name=name, path=path, num_records=num_records, num_columns=len(df.columns))
+
+
+def commit_tables(spark: SparkSession, root: str, staged) -> None:
+    """Make staged versions current: one marker file per table, created after all writes."""
+    for t in staged:
+        version = t.path.rsplit("/", 1)[-1]
+        fs, marker = _fs_path(spark, f"{root}/{t.name}/{COMMITS}/{version}")
+        fs.create(marker, False).close()
+
+
+def store_table(df: DataFrame, root: str, name: str) -> StoredTable:
+    """Store ``df`` as the new full content of table ``name`` (write, then commit)."""
+    stored = stage_table(df, root, name)
+    commit_tables(df.sparkSession, root, [stored])
+    return stored
