@@ -412,6 +412,21 @@ def users_posts_enrichment(users: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def users_posts_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish cleaned users, enriched posts, user statistics and company statistics."""
+    from feedmart.sinks.publish import publish
+    from feedmart.sinks.store import read_table
+    from feedmart.workspace import new_run_root
+
+    root = new_run_root(spark, "users_posts_enrichment")
+    users, posts, comments, albums, photos = _t(spark, folder, "users", "posts", "comments", "albums", "photos")
+    publish(clean_columns(users), root, "cleaned_users", ["id"])
+    publish(users_posts_enrichment(users, posts), root, "enriched_posts", ["post_id"])
+    publish(user_stats(users, posts, comments, albums, photos), root, "user_stats", ["user_id"])
+    publish(group_stats(users, posts), root, "company_stats", ["company_key"])
+    return read_table(spark, root, "enriched_posts")
+
+
 USERS_POSTS_ENRICHMENT_SQL = f"""
 SELECT p.id AS post_id, p.user_id, p.title, p.body,
        {_clean_sql("replace(u.name, '#', ' ')")} AS full_name, {_clean_sql('u.company.name')} AS company_name
