@@ -250,3 +250,39 @@ def approx_daily_active_payers(entries: DataFrame, rsd: float = 0.01) -> DataFra
 
 def approx_daily_active_payers_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_daily_active_payers(load(spark, folder, "revenue_entries"))
+
+
+def revenue_anomalies(daily: DataFrame, k: float = 4.0) -> DataFrame:
+    """Flag days whose revenue falls outside a band learned from the series.
+
+    ``daily`` has ``dt`` and ``amount``.  The model is a linear trend over
+    the day index plus a median effect per weekday, fitted with aggregates;
+    the band is ``k`` robust standard deviations (1.4826 * median absolute
+    deviation of the residuals) around the fitted value, so a few extreme
+    days do not widen it.  Returns dt, amount, expected, lower, upper and
+    ``anomaly``.  The fit runs on one row per day, so its cost does not grow
+    with the ledger.
+    """
+    y = F.col("amount").cast("double")
+    days = daily.select("dt", y.alias("y"), F.unix_date("dt").cast("double").alias("t"),
+                        F.dayofweek("dt").alias("dow"))
+    slope = days.agg(F.coalesce(F.covar_pop("t", "y") / F.nullif(F.var_pop("t"), F.lit(0.0)), F.lit(0.0))).scalar()
+    intercept = days.agg(F.avg("y") - slope * F.avg("t")).scalar()
+    detrended = days.withColumn("trend", intercept + slope * F.col("t")).withColumn("r", F.col("y") - F.col("trend"))
+    weekday = detrended.groupBy("dow").agg(F.median("r").alias("effect"))
+    fitted = detrended.join(weekday, "dow").withColumn("expected", F.col("trend") + F.col("effect")).withColumn(
+        "resid", F.col("y") - F.col("expected")
+    )
+    center = fitted.agg(F.median("resid")).scalar()
+    mad = fitted.agg(F.median(F.abs(F.col("resid") - center))).scalar()
+    scale = F.lit(1.4826) * mad
+    return fitted.select(
+        "dt", F.col("y").alias("amount"), F.round("expected", 2).alias("expected"),
+        F.round(F.col("expected") - F.lit(k) * scale, 2).alias("lower"),
+        F.round(F.col("expected") + F.lit(k) * scale, 2).alias("upper"),
+        (F.abs(F.col("resid") - center) > F.lit(k) * scale).alias("anomaly"),
+    )
+
+
+def revenue_anomaly_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_anomalies(revenue_daily(load(spark, folder, "revenue_entries")).select("dt", "amount"))
