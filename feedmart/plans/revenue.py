@@ -234,17 +234,21 @@ SELECT dt, gross, refunds, round(refunds::DOUBLE / nullif(gross::DOUBLE, 0), 6)
 """
 
 
-def approx_daily_active_payers(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct paying users per booking day (HyperLogLog++, relative error ``rsd``).
-
-    Redelivered copies carry the same user, so no de-duplication pass is
-    needed: the sketch ignores repeats.
+def approx_daily_active_payers(entries: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct paying users per booking day (HLL sketch, 2^``lg_config_k`` registers).
+
+    The DataSketches HLL sketch counts small days exactly (it keeps a list
+    of hashed values until it fills) and has a relative standard error of
+    about 1.04 / 2^(k/2) (0.4 % at k=16) on large ones.  Redelivered copies
+    carry the same user, so no de-duplication pass is needed: the sketch
+    ignores repeats.  Day sketches can be merged into weeks or months with
+    ``hll_union_agg`` without re-reading the ledger.
     """
     payer = F.when(F.col("amount") > 0, F.col("user_id"))
     return (
         entries.withColumn("dt", utc_date("booked_at"))
         .groupBy("dt")
-        .agg(F.approx_count_distinct(payer, rsd).cast("double").alias("n_payers_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(payer, lg_config_k)).cast("double").alias("n_payers_est"))
     )
 
 

@@ -1,7 +1,7 @@
 """Approximate statistics for dashboards: distinct counts, quantiles and heavy hitters.
 
-Each is a single aggregation whose per-group state is a fixed-size sketch
-(HyperLogLog++ registers, a quantile summary) or a partial count, combined
+Each is a single aggregation whose per-group state is a bounded sketch
+(an HLL sketch, a quantile summary) or a partial count, combined
 map-side before the shuffle, so cost stays linear in the data and no group
 ever materialises its rows.
 """
@@ -15,13 +15,18 @@ from feedmart.functions.text import normalized_email
 from feedmart.sources.tables import load
 
 
-def approx_distinct_commenters_per_post(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct commenter addresses per post (HyperLogLog++ with relative error ``rsd``).
+def approx_distinct_commenters_per_post(comments: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct commenter addresses per post (HLL sketch, 2^``lg_config_k`` registers).
 
-    Duplicated rows and row order do not change a HyperLogLog sketch.
+    The DataSketches HLL sketch is exact while a post has few commenters (it
+    keeps a short list of hashes) and grows to full registers only for busy
+    posts, where its relative standard error is about 0.8 % at k=14; so
+    millions of small posts stay cheap.  Duplicated rows and row order do
+    not change a sketch.
     """
     return comments.groupBy("post_id").agg(
-        F.approx_count_distinct(normalized_email("email"), rsd).cast("double").alias("n_commenters_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg(normalized_email("email"), lg_config_k))
+        .cast("double").alias("n_commenters_est")
     )
 
 
