@@ -98,8 +98,15 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 
 
 def classify_responses(pages: DataFrame) -> DataFrame:
-    """Add ``payload`` (parsed body, VARIANT) and ``shape`` to every response."""
-    return pages.withColumn("payload", parse_payload("body")).withColumn("shape", payload_shape(F.col("payload")))
+    """Add ``payload`` (parsed body, VARIANT) and ``shape`` to every response.
+
+    The body is parsed inside a one-row generator.  Filters on ``shape`` (or
+    on anything derived from ``payload``) cannot be pushed below a
+    generator, so the optimizer never inlines the parse into each predicate
+    that uses it: every body is parsed exactly once.
+    """
+    parsed = pages.select("*", F.inline(F.array(F.struct(parse_payload("body").alias("payload")))))
+    return parsed.withColumn("shape", payload_shape(F.col("payload")))
 
 
 def is_counting() -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,9 +106,21 @@ def build_order(assets: list[Asset]) -> list[Asset]:
     return order
 
 
+def build_levels(ordered: list[Asset]) -> list[list[Asset]]:
+    """Group assets (in build order) into levels whose members do not depend on each other."""
+    level: dict[str, int] = {}
+    for a in ordered:
+        ups = [level[d] for d in set(a.depends_on) | set(a.inputs) if d in level]
+        level[a.name] = 1 + max(ups) if ups else 0
+    out: list[list[Asset]] = [[] for _ in range(max(level.values(), default=-1) + 1)]
+    for a in ordered:
+        out[level[a.name]].append(a)
+    return out
+
+
 def materialize_all_assets(spark: SparkSession, root: str, catalog: DataFrame, pages: DataFrame,
                            ledger: DataFrame, feed_tables: dict[str, DataFrame],
-                           run_id: str | None = None) -> DataFrame:
+                           run_id: str | None = None, max_parallel: int = 4) -> DataFrame:
     """Build and publish every catalog asset; one row per asset with its row count."""
     run_id = run_id or uuid.uuid4().hex
     done_dir = f"{root}/_runs/{run_id}"
@@ -120,14 +133,12 @@ def materialize_all_assets(spark: SparkSession, root: str, catalog: DataFrame, p
     def get(name: str) -> DataFrame:
         return read_table(spark, root, name)
 
-    for asset in assets:
+    def build(asset: Asset) -> None:
         marker = _fs_path(spark, f"{done_dir}/{asset.name}")[1]
         upstream = [d for d in set(asset.depends_on) | set(asset.inputs) if d in names]
         if any(d in failed for d in upstream):
             failed.add(asset.name)
-        elif fs.exists(marker):
-            pass
-        else:
+        elif not fs.exists(marker):
             try:
                 stored = store_table(asset.build(get), root, asset.name)
                 write_csv(get(asset.name), f"{root}/exports/{asset.name}.csv")
@@ -137,6 +148,12 @@ def materialize_all_assets(spark: SparkSession, root: str, catalog: DataFrame, p
                 failed.add(asset.name)
         if asset.name not in counts:
             counts[asset.name] = get(asset.name).count() if table_exists(spark, root, asset.name) else None
+
+    # Assets of one level depend only on earlier levels: build each level's
+    # assets as concurrent Spark jobs.
+    for level in build_levels(assets):
+        with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+            list(pool.map(build, level))
     rows = [(a.name, counts[a.name]) for a in assets]
     return spark.createDataFrame(rows, "asset string, num_records bigint")
 

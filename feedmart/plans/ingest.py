@@ -38,17 +38,23 @@ def ingest_pipeline(pages: DataFrame, root: str, feeds: tuple[str, str], union_n
     Returns the run metadata of every published table plus the quarantine
     list of responses that could not be ingested.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = pages.sparkSession
     staged = {}
-    for feed in feeds:
-        staged[f"raw_{feed}"] = stage_table(decode_feed(pages, feed), root, f"raw_{feed}")
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        raws = pool.map(lambda f: stage_table(decode_feed(pages, f), root, f"raw_{f}"), feeds)
+        for feed, t in zip(feeds, raws):
+            staged[f"raw_{feed}"] = t
     raw = [spark.read.parquet(staged[f"raw_{feed}"].path) for feed in feeds]
     staged[union_name] = stage_table(union_by_name(*raw), root, union_name)
     staged[copy_name] = stage_table(spark.read.parquet(staged[union_name].path), root, copy_name)
     staged["quarantine"] = stage_table(quarantine(pages.where(F.col("feed").isin(*feeds))), root,
                                        f"{union_name}_quarantine")
     commit_tables(spark, root, staged.values())
-    return {name: publish_metadata(spark, root, t) for name, t in staged.items()}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        published = list(pool.map(lambda t: publish_metadata(spark, root, t), staged.values()))
+    return dict(zip(staged.keys(), published))
 
 
 def publish_metadata(spark: SparkSession, root: str, stored: StoredTable) -> StoredTable:
