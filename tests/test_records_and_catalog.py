@@ -95,3 +95,33 @@ def test_http_scan_reads_each_address_once_and_fails_on_missing(spark, root):
     missing = spark.createDataFrame([(3, f"file://{folder}/none.json")], "page_id long, address string")
     with pytest.raises(Exception):
         http_json_scan(missing, root).collect()
+
+
+def test_page_gaps_match_brute_force(spark, sf001):
+    from feedmart.operators.responses import counting_responses
+    from feedmart.plans.landing import page_gaps
+
+    pages = load(spark, sf001, "api_pages")
+    got_pages = {}
+    for r in counting_responses(pages).select("feed", "page_no").collect():
+        got_pages.setdefault(r.feed, set()).add(r.page_no)
+    expected = set()
+    for feed, seen in got_pages.items():
+        missing = [p for p in range(1, max(seen)) if p not in seen]
+        run = []
+        for p in missing + [None]:
+            if run and (p is None or p != run[-1] + 1):
+                expected.add((feed, run[0], run[-1], len(run)))
+                run = []
+            if p is not None:
+                run.append(p)
+    assert {tuple(r) for r in page_gaps(pages).collect()} == expected
+
+
+def test_page_gaps_made_up_pages(spark):
+    from feedmart.plans.landing import page_gaps
+
+    # Made-up responses: pages 2, 3 and 5 of feed a are missing or unusable.
+    rows = [(i, "a", f"u{p}", p, 200, "[]" if p != 5 else "[{") for i, p in enumerate([1, 4, 5, 6])]
+    pages = spark.createDataFrame(rows, "page_id long, feed string, url string, page_no long, status int, body string")
+    assert sorted(tuple(r) for r in page_gaps(pages).collect()) == [("a", 2, 3, 2), ("a", 5, 5, 1)]
