@@ -29,6 +29,7 @@ from feedmart.sinks.publish import publish
 from feedmart.sinks.store import StoredTable, commit_tables, read_table, stage_table
 from feedmart.sources.tables import load
 from feedmart.workspace import new_run_root
+from feedmart.plans.decode_sql import USABLE, ingest_sql, records_sql
 
 
 def ingest_pipeline(pages: DataFrame, root: str, feeds: tuple[str, str], union_name: str,
@@ -68,6 +69,47 @@ def publish_metadata(spark: SparkSession, root: str, stored: StoredTable) -> Sto
     return stored
 
 
+TODOS_COMMENTS_INGEST_SQL = ingest_sql(
+    ("todos", "comments"),
+    [("todos", ["id", "user_id", "title", "completed"]), ("comments", ["id", "post_id", "name", "email", "body"])],
+)
+ALBUMS_PHOTOS_INGEST_SQL = ingest_sql(
+    ("albums", "photos"),
+    [("albums", ["id", "user_id", "title"]), ("photos", ["id", "album_id", "title", "url", "thumbnail_url"])],
+)
+
+JSON_TO_ROWS_SQL = "WITH " + records_sql() + """
+SELECT page_id, pos, id, album_id, title, rec_url AS url, thumbnail_url FROM typed WHERE feed = 'photos'"""
+
+_CURRENT_SQL = """
+current_{n} AS (SELECT feed, id, arg_max(page_id, (fetched_at, page_id, pos)) AS page_id,
+                       max(fetched_at) AS fetched_at,
+                       arg_max(CASE WHEN feed <> 'users' THEN title END, (fetched_at, page_id, pos)) AS title
+                FROM typed WHERE id IS NOT NULL AND page_id IN (SELECT page_id FROM s WHERE shape IN {usable}) {cond}
+                GROUP BY feed, id)"""
+
+CURRENT_RECORDS_MERGE_SQL = "WITH " + records_sql() + "," + _CURRENT_SQL.format(
+    n="all", usable=USABLE, cond="") + """
+SELECT feed, id, page_id, fetched_at, title FROM current_all"""
+
+RECORDS_CHANGE_LOG_SQL = "WITH " + records_sql() + "," + _CURRENT_SQL.format(
+    n="all", usable=USABLE, cond="") + "," + _CURRENT_SQL.format(
+    n="before", usable=USABLE, cond="AND fetched_at < TIMESTAMPTZ '2026-11-01 00:00:00+00'") + """
+SELECT a.feed, a.id, CASE WHEN b.id IS NULL THEN 'added' ELSE 'changed' END AS change_type, a.page_id
+FROM current_all a LEFT JOIN current_before b USING (feed, id)
+WHERE b.id IS NULL OR a.title IS DISTINCT FROM b.title"""
+
+USERS_HISTORY_VERSIONS_SQL = "WITH " + records_sql() + """,
+per AS (SELECT id, page_id, fetched_at, arg_max(name, pos) AS name, arg_max(email, pos) AS email FROM typed
+        WHERE feed = 'users' AND id IS NOT NULL AND page_id IN (SELECT page_id FROM s WHERE shape IN """ + USABLE + """)
+        GROUP BY id, page_id, fetched_at),
+marked AS (SELECT *, coalesce((name, email) IS DISTINCT FROM lag((name, email)) OVER w, true) AS is_new FROM per
+           WINDOW w AS (PARTITION BY id ORDER BY fetched_at, page_id)),
+v AS (SELECT id AS user_id, name, email, fetched_at AS valid_from FROM marked WHERE is_new)
+SELECT user_id, name, email, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) IS NULL AS is_current FROM v"""
+
+
 def todos_comments_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_root(spark, "todos_comments_ingest")
     ingest_pipeline(load(spark, folder, "api_pages"), root, ("todos", "comments"), "merged_data", "final_analytics")
