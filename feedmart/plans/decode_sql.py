@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB) for the decoding rules, used to test the decoding jobs.
+"""Expected-result SQL (DuckDB) for the decoding rules, used to test the decoding jobs.
 
 ``records_sql`` states, independently of the Spark code, which records every
 successful response yields and how its keys fill typed columns.  The jobs'
-reference statements are built from it.
+expected-result statements are built from it.
 """
 
 from __future__ import annotations

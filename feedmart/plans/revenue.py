@@ -264,27 +264,37 @@ def revenue_anomalies(daily: DataFrame, k: float = 4.0) -> DataFrame:
     the band is ``k`` robust standard deviations (1.4826 * median absolute
     deviation of the residuals) around the fitted value, so a few extreme
     days do not widen it.  Returns dt, amount, expected, lower, upper and
-    ``anomaly``.  The fit runs on one row per day, so its cost does not grow
-    with the ledger.
+    ``anomaly``.
+
+    The series has one row per day, so it is checkpointed once (cutting the
+    lineage back to the ledger) and the model's few parameters (slope,
+    intercept, seven weekday effects, residual centre and scale) are read
+    as values, the way a fitted model keeps its coefficients.
     """
     y = F.col("amount").cast("double")
     days = daily.select("dt", y.alias("y"), F.unix_date("dt").cast("double").alias("t"),
-                        F.dayofweek("dt").alias("dow"))
-    slope = days.agg(F.coalesce(F.covar_pop("t", "y") / F.nullif(F.var_pop("t"), F.lit(0.0)), F.lit(0.0))).scalar()
-    intercept = days.agg(F.avg("y") - slope * F.avg("t")).scalar()
-    detrended = days.withColumn("trend", intercept + slope * F.col("t")).withColumn("r", F.col("y") - F.col("trend"))
-    weekday = detrended.groupBy("dow").agg(F.median("r").alias("effect"))
-    fitted = detrended.join(weekday, "dow").withColumn("expected", F.col("trend") + F.col("effect")).withColumn(
-        "resid", F.col("y") - F.col("expected")
-    )
-    center = fitted.agg(F.median("resid")).scalar()
-    mad = fitted.agg(F.median(F.abs(F.col("resid") - center))).scalar()
-    scale = F.lit(1.4826) * mad
+                        F.dayofweek("dt").alias("dow")).checkpoint(eager=True)
+    fit = days.agg(
+        F.coalesce(F.covar_pop("t", "y") / F.nullif(F.var_pop("t"), F.lit(0.0)), F.lit(0.0)).alias("slope"),
+        F.avg("t").alias("t_mean"), F.avg("y").alias("y_mean"),
+    ).first()
+    if fit is None or fit.y_mean is None:
+        return days.select("dt", F.col("y").alias("amount"), *[F.lit(None).cast("double").alias(c)
+                                                                for c in ("expected", "lower", "upper")],
+                           F.lit(False).alias("anomaly"))
+    slope, intercept = fit.slope, fit.y_mean - fit.slope * fit.t_mean
+    trend = F.lit(intercept) + F.lit(slope) * F.col("t")
+    effects = {r.dow: r.effect for r in days.groupBy("dow").agg(F.median(F.col("y") - trend).alias("effect")).collect()}
+    effect = F.element_at(F.create_map(*[F.lit(x) for kv in effects.items() for x in kv]), F.col("dow"))
+    fitted = days.withColumn("expected", trend + effect).withColumn("resid", F.col("y") - F.col("expected"))
+    center = fitted.agg(F.median("resid")).first()[0]
+    mad = fitted.agg(F.median(F.abs(F.col("resid") - F.lit(center)))).first()[0]
+    band = F.lit(k * 1.4826 * mad)
     return fitted.select(
         "dt", F.col("y").alias("amount"), F.round("expected", 2).alias("expected"),
-        F.round(F.col("expected") - F.lit(k) * scale, 2).alias("lower"),
-        F.round(F.col("expected") + F.lit(k) * scale, 2).alias("upper"),
-        (F.abs(F.col("resid") - center) > F.lit(k) * scale).alias("anomaly"),
+        F.round(F.col("expected") - band, 2).alias("lower"),
+        F.round(F.col("expected") + band, 2).alias("upper"),
+        (F.abs(F.col("resid") - F.lit(center)) > band).alias("anomaly"),
     )
 
 
