@@ -163,3 +163,56 @@ def test_decode_matches_python_reading(spark, data_root, folder_name, feed):
     expected = _py_decode(pages.collect(), feed, columns)
     got = sorted((tuple(r) for r in decode_feed(pages, feed).collect()), key=repr)
     assert got == expected
+
+
+def _norm_get(obj, key):
+    if not isinstance(obj, dict):
+        return None
+    for k, v in obj.items():
+        if k.lower().replace("_", "") == key.replace("_", ""):
+            return v
+    return None
+
+
+def _py_double(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str):
+        try:
+            return float(v)
+        except ValueError:
+            return None
+    return None
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_users_flatten_matches_python_reading(spark, data_root, folder_name):
+    from feedmart.plans.ingest import users_feed_flatten
+    from feedmart.sources.tables import load
+
+    pages = load(spark, f"{data_root}/{folder_name}", "api_pages")
+    latest = {}
+    for r in pages.collect():
+        if r.feed != "users" or r.status != 200:
+            continue
+        shape, records = _py_shape(r.body)
+        if shape in ("unparsable", "other"):
+            continue
+        if r.url not in latest or (r.fetched_at, r.page_id) > latest[r.url][0]:
+            latest[r.url] = ((r.fetched_at, r.page_id), records)
+    expected = []
+    for _, records in latest.values():
+        for rec in records:
+            address = _norm_get(rec, "address")
+            geo = _norm_get(address, "geo")
+            text = lambda o, k: (lambda v: v if isinstance(v, str) else None)(_norm_get(o, k))
+            expected.append((
+                _py_value(_norm_get(rec, "id"), "bigint"), text(rec, "name"), text(rec, "username"), text(rec, "email"),
+                text(address, "street"), text(address, "city"), text(address, "zipcode"),
+                _py_double(_norm_get(geo, "lat")), _py_double(_norm_get(geo, "lng")), text(rec, "phone"),
+                text(_norm_get(rec, "company"), "name"),
+            ))
+    got = [tuple(r) for r in users_feed_flatten(pages).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
