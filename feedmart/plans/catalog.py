@@ -120,7 +120,7 @@ def build_levels(ordered: list[Asset]) -> list[list[Asset]]:
 
 def materialize_all_assets(spark: SparkSession, root: str, catalog: DataFrame, pages: DataFrame,
                            ledger: DataFrame, feed_tables: dict[str, DataFrame],
-                           run_id: str | None = None, max_parallel: int = 4) -> DataFrame:
+                           run_id: str | None = None, max_parallel: int = 8) -> DataFrame:
     """Build and publish every catalog asset; one row per asset with its row count."""
     run_id = run_id or uuid.uuid4().hex
     done_dir = f"{root}/_runs/{run_id}"

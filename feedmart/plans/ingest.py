@@ -210,7 +210,10 @@ def inferred_schema_union(pages: DataFrame) -> DataFrame:
     driver to build the projection.
     """
     responses = latest_per_key(counting_responses(pages), ["url"], ["fetched_at", "page_id"])
-    records = responses.select("feed", "page_id", F.posexplode(payload_records(F.col("payload"), F.col("shape"))).alias("pos", "_r"))
+    # Decoded once and checkpointed: the inference and every feed's projection read the same records.
+    records = responses.select(
+        "feed", "page_id", F.posexplode(payload_records(F.col("payload"), F.col("shape"))).alias("pos", "_r")
+    ).checkpoint(eager=True)
     keys = records.select("feed", F.explode("_r").alias("_k", "_v")).select(
         "feed", "_k", json_column_name(F.col("_k")).alias("column"), json_type(F.col("_v")).alias("t"),
         F.schema_of_variant("_v").alias("s"),

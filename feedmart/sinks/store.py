@@ -96,3 +96,19 @@ def store_table(df: DataFrame, root: str, name: str) -> StoredTable:
     stored = stage_table(df, root, name)
     commit_tables(df.sparkSession, root, [stored])
     return stored
+
+
+def drop_versions(spark: SparkSession, root: str, name: str, versions) -> None:
+    """Delete superseded versions of a table that the caller itself created.
+
+    The commit marker goes first, so no reader can pick a version whose
+    files are being removed.  Never pass the current version.
+    """
+    current = current_version(spark, root, name)
+    for path in versions:
+        version = path.rsplit("/", 1)[-1]
+        if version == current:
+            continue
+        fs, marker = _fs_path(spark, f"{root}/{name}/{COMMITS}/{version}")
+        fs.delete(marker, False)
+        fs.delete(_fs_path(spark, path)[1], True)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.sinks.store import read_table, store_table, table_exists
+from feedmart.sinks.store import drop_versions, read_table, store_table, table_exists
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -24,12 +23,32 @@ def table_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def upsert(root: str, name: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+class VersionTrail:
+    """Versions a streaming run has written, so superseded ones can be removed.
+
+    Only versions written by this run are ever deleted, and the two newest
+    are always kept (a reader may still be scanning the previous one).
+    """
+
+    def __init__(self, keep: int = 2):
+        self.keep = keep
+        self.written: dict[str, list[str]] = {}
+
+    def add(self, spark: SparkSession, root: str, stored) -> None:
+        trail = self.written.setdefault(stored.name, [])
+        trail.append(stored.path)
+        if len(trail) > self.keep:
+            old, self.written[stored.name] = trail[: -self.keep], trail[-self.keep:]
+            drop_versions(spark, root, stored.name, old)
+
+
+def upsert(root: str, name: str, keys: list[str], trail: VersionTrail | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink replacing the rows of ``keys`` present in the batch.
 
     The batch holds the complete new value of each key, so applying the same
     batch twice (a replay after a restart) gives the same table.
     """
+    trail = trail or VersionTrail()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -38,7 +57,7 @@ def upsert(root: str, name: str, keys: list[str]) -> Callable[[DataFrame, int],
             merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         else:
             merged = batch
-        store_table(merged, root, name)
+        trail.add(spark, root, store_table(merged, root, name))
 
     return apply
 
@@ -50,8 +69,3 @@ def run_available(writer, checkpoint: str):
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Helper for tests: the stored rows without duplicates."""
-    return df.select(*[F.col(c) for c in df.columns]).distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from feedmart.operators.responses import counting_responses, quarantine, records_per_response
 from feedmart.plans.ingest import CURRENT_COLUMNS, current_records, feed_records, merge_current
 from feedmart.sinks.store import read_table, store_table, table_exists
-from feedmart.streaming.common import table_glob, file_stream, run_available, upsert
+from feedmart.streaming.common import VersionTrail, file_stream, run_available, table_glob, upsert
 
 PAGES_SCHEMA = T.StructType(
     [
@@ -39,6 +39,8 @@ PAGES_SCHEMA = T.StructType(
 
 
 def _ingest_batch(root: str):
+    trail = VersionTrail()
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = feed_records(batch)
@@ -52,8 +54,8 @@ def _ingest_batch(root: str):
             rejected = old.join(rejected.select("page_id"), "page_id", "left_anti").unionByName(rejected.dropDuplicates(["page_id"]))
         else:
             rejected = rejected.dropDuplicates(["page_id"])
-        store_table(merged.select(*CURRENT_COLUMNS), root, "current_records")
-        store_table(rejected, root, "page_quarantine")
+        trail.add(spark, root, store_table(merged.select(*CURRENT_COLUMNS), root, "current_records"))
+        trail.add(spark, root, store_table(rejected, root, "page_quarantine"))
 
     return apply
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from feedmart.functions.time import utc_date
 from feedmart.sinks.store import read_table
-from feedmart.streaming.common import table_glob, file_stream, run_available, upsert
+from feedmart.streaming.common import file_stream, run_available, table_glob, upsert
 
 LEDGER_SCHEMA = T.StructType(
     [

@@ -109,3 +109,19 @@ def test_table_stats_counts_rows_and_top_level_columns(spark):
     df = spark.createDataFrame([(1, (1, 2)), (1, (1, 2))], "id long, s struct<a:int,b:int>")
     row = table_stats(df, "t").collect()[0]
     assert (row.table_name, row.num_records, row.num_columns) == ("t", 2, 2)
+
+
+def test_version_trail_keeps_two_newest_of_its_own(spark, root):
+    import os
+
+    from feedmart.streaming.common import VersionTrail
+
+    store_table(spark.range(1), root, "t")
+    before = set(os.listdir(f"{root}/t"))
+    trail = VersionTrail()
+    for n in range(2, 7):
+        trail.add(spark, root, store_table(spark.range(n), root, "t"))
+    versions = set(os.listdir(f"{root}/t")) - before - {"_commits"}
+    assert len(versions) == 2
+    assert before <= set(os.listdir(f"{root}/t"))
+    assert read_table(spark, root, "t").count() == 6
