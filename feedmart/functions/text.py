@@ -5,9 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed at both ends of a value: space, tab, newline, carriage
-# return, form feed and vertical tab.
-WHITESPACE = " \t\n\r\f\x0b"
+# White space removed at both ends of a value: the Unicode White_Space
+# characters, i.e. tab, newline, vertical tab, form feed, carriage return,
+# space, next line, no-break space, ogham space mark, the spaces U+2000 to
+# U+200A, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.  Feeds pad values with no-break
+# spaces as well as blanks, which ASCII-only trimming would keep.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def sql_whitespace() -> str:
+    """:data:`WHITESPACE` as a SQL string literal (for expected-result statements)."""
+    return "'" + WHITESPACE + "'"
 
 
 def trimmed(col: Column | str) -> Column:

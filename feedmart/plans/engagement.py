@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.text import clean_text, email_domain, full_name, normalized_email
+from feedmart.functions.text import clean_text, email_domain, full_name, normalized_email, sql_whitespace
 from feedmart.operators.rank import top_k
 from feedmart.sources.tables import load
 
@@ -184,7 +184,7 @@ def top_commenters_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_commenters(load(spark, folder, "comments"))
 
 
-_EMAIL_SQL = "nullif(lower(trim(email, ' \t\n\r\f\v')), '')"
+_EMAIL_SQL = f"nullif(lower(trim(email, {sql_whitespace()})), '')"
 
 TOP_COMMENTERS_SQL = f"""
 WITH c AS (SELECT id, post_id, {_EMAIL_SQL} AS email FROM comments),
@@ -298,7 +298,7 @@ def clean_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean_columns(load(spark, folder, "users"))
 
 
-_WS = "' \t\n\r\f\v'"
+_WS = sql_whitespace()
 
 
 def _clean_sql(expr: str) -> str:

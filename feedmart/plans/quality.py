@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.functions.text import trimmed
+from feedmart.functions.text import sql_whitespace, trimmed
 from feedmart.operators.checks import (
     check_columns,
     columns_check,
@@ -328,7 +328,7 @@ _PROFILE_COLUMNS = {
 COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS n_rows,
        count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null,
-       {"count(*) FILTER (WHERE trim(" + c + ", ' " + chr(9) + chr(10) + chr(13) + chr(12) + chr(11) + "') = '')" if s else "0"}::BIGINT AS n_blank,
+       {"count(*) FILTER (WHERE trim(" + c + ", " + sql_whitespace() + ") = '')" if s else "0"}::BIGINT AS n_blank,
        round(count(*) FILTER (WHERE {c} IS NULL)::DOUBLE / nullif(count(*), 0), 6) AS null_rate FROM {t}"""
     for t, cols in _PROFILE_COLUMNS.items()
     for c, s in cols
