@@ -22,14 +22,15 @@ from feedmart.operators.responses import (
     counting_responses,
     decode_feed,
     latest_per_key,
+    latest_response_per_url,
     quarantine,
     response_records,
 )
+from feedmart.plans.decode_sql import LATEST_PER_URL_SQL, USABLE, ingest_sql, records_sql
 from feedmart.sinks.publish import publish
 from feedmart.sinks.store import StoredTable, commit_tables, read_table, stage_table
 from feedmart.sources.tables import load
 from feedmart.workspace import new_run_root
-from feedmart.plans.decode_sql import USABLE, ingest_sql, records_sql
 
 
 def ingest_pipeline(pages: DataFrame, root: str, feeds: tuple[str, str], union_name: str,
@@ -360,3 +361,67 @@ def users_history_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_root(spark, "users_history_versions")
     store_table(users_history(load(spark, folder, "api_pages")), root, "users_history")
     return read_table(spark, root, "users_history")
+
+
+# --- overlap and coverage of decoded records -------------------------------------------------
+
+def overlapping_page_records(pages: DataFrame) -> DataFrame:
+    """Record ids that the latest responses of more than one page url of a feed both hold.
+
+    Overlapping pages (a page shifting while a feed is paged through) are
+    where repeated rows in the raw tables come from.  Returns feed, id, the
+    number of urls and records holding it, and the sorted urls.
+    """
+    latest = latest_response_per_url(counting_responses(pages))
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    rec = response_records(latest, schema, keep=["feed", "url"]).where(F.col("id").isNotNull())
+    return (
+        rec.groupBy("feed", "id")
+        .agg(F.count_distinct("url").alias("n_urls"), F.count(F.lit(1)).alias("n_records"),
+             F.array_sort(F.collect_set("url")).alias("urls"))
+        .where(F.col("n_urls") > 1)
+    )
+
+
+def overlapping_page_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    return overlapping_page_records(load(spark, folder, "api_pages"))
+
+
+OVERLAPPING_PAGE_RECORDS_SQL = "WITH " + records_sql() + "," + LATEST_PER_URL_SQL + """
+SELECT feed, id, count(DISTINCT page_url)::BIGINT AS n_urls, count(*)::BIGINT AS n_records,
+       list_sort(list(DISTINCT page_url)) AS urls
+FROM typed WHERE id IS NOT NULL AND page_id IN (SELECT page_id FROM latest)
+GROUP BY feed, id HAVING count(DISTINCT page_url) > 1"""
+
+
+def decoded_field_coverage(pages: DataFrame) -> DataFrame:
+    """Per feed and typed column: records, records holding the key, filled values, rejected values.
+
+    A value is rejected when the key holds a non-null JSON value whose type
+    does not fit the column (a number in a text column, a word in an id).
+    Records are those of the raw tables (latest counting response per url).
+    """
+    latest = latest_response_per_url(counting_responses(pages))
+    records = latest.select("feed", F.explode(payload_records(F.col("payload"), F.col("shape"))).alias("_r"))
+    parts = []
+    for feed, schema in FEED_SCHEMAS.items():
+        checks = []
+        for f in schema.fields:
+            value = record_field(F.col("_r"), f.name)
+            present = F.exists(F.map_keys("_r"), lambda k: json_column_name(k) == F.lit(f.name.replace("_", "")))
+            filled = typed_value(value, f.dataType).isNotNull()
+            sent = present & (json_type(value) != "null")
+            checks.append(F.struct(F.lit(f.name).alias("column"), present.alias("present"), filled.alias("filled"),
+                                   (sent & ~filled).alias("rejected")))
+        parts.append(records.where(F.col("feed") == feed).select("feed", F.inline(F.array(*checks))))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.groupBy("feed", "column").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if("present").alias("n_present"),
+        F.count_if("filled").alias("n_filled"), F.count_if("rejected").alias("n_rejected"),
+    )
+
+
+def decoded_field_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decoded_field_coverage(load(spark, folder, "api_pages"))

@@ -216,3 +216,15 @@ def test_users_flatten_matches_python_reading(spark, data_root, folder_name):
             ))
     got = [tuple(r) for r in users_feed_flatten(pages).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_field_coverage_counts_rejected_values(spark):
+    from feedmart.plans.ingest import decoded_field_coverage
+
+    # Made-up todos bodies: a numeric title, a word as id, a missing user id.
+    body = json.dumps([{"id": 1, "userId": 2, "title": 5, "completed": True},
+                       {"id": "x", "user_id": 3, "title": "t", "completed": None},
+                       {"id": "0004", "title": "u", "completed": False}])
+    got = {r.column: (r.n_records, r.n_present, r.n_filled, r.n_rejected)
+           for r in decoded_field_coverage(_pages(spark, [("todos", 200, body)])).collect()}
+    assert got == {"id": (3, 3, 2, 1), "user_id": (3, 2, 2, 0), "title": (3, 3, 2, 1), "completed": (3, 3, 2, 0)}
