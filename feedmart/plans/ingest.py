@@ -18,7 +18,6 @@ from feedmart.functions.text import json_column_name
 from feedmart.operators.combine import union_by_name
 from feedmart.operators.responses import (
     FEED_SCHEMAS,
-    classify_responses,
     counting_responses,
     decode_feed,
     latest_per_key,
@@ -27,7 +26,6 @@ from feedmart.operators.responses import (
     response_records,
 )
 from feedmart.plans.decode_sql import LATEST_PER_URL_SQL, USABLE, ingest_sql, records_sql
-from feedmart.sinks.publish import publish
 from feedmart.sinks.store import StoredTable, commit_tables, read_table, stage_table
 from feedmart.sources.tables import load
 from feedmart.workspace import new_run_root

@@ -17,18 +17,20 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Local-mode fallback folders, one per SparkContext, made by this process.
+_LOCAL_ROOTS: dict[int, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder of this session, creating one only in local mode."""
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(id(sc))
     if not root:
         if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a folder shared by all executors before running feedmart jobs"
             )
-        root = tempfile.mkdtemp(prefix="feedmart-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = _LOCAL_ROOTS[id(sc)] = tempfile.mkdtemp(prefix="feedmart-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root.rstrip("/") + "/lineage")
     return root.rstrip("/")
