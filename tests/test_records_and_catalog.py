@@ -125,3 +125,26 @@ def test_page_gaps_made_up_pages(spark):
     rows = [(i, "a", f"u{p}", p, 200, "[]" if p != 5 else "[{") for i, p in enumerate([1, 4, 5, 6])]
     pages = spark.createDataFrame(rows, "page_id long, feed string, url string, page_no long, status int, body string")
     assert sorted(tuple(r) for r in page_gaps(pages).collect()) == [("a", 2, 3, 2), ("a", 5, 5, 1)]
+
+
+def test_rerun_with_same_run_id_rebuilds_only_failed_assets(spark, sf001, root):
+    import os
+
+    catalog = spark.createDataFrame(
+        [("raw_todos", "api_fetch", []), ("raw_comments", "api_fetch", []),
+         ("merged_data", "transform", ["raw_todos", "raw_comments"])],
+        "asset string, kind string, depends_on array<string>",
+    )
+    pages = load(spark, sf001, "api_pages")
+    ledger = load(spark, sf001, "revenue_entries")
+    todos = load(spark, sf001, "todos")
+    # First run: the comments table schema is missing, so raw_comments and merged_data fail.
+    first = {r.asset: r.num_records for r in
+             materialize_all_assets(spark, root, catalog, pages, ledger, {"todos": todos}, run_id="r1").collect()}
+    assert first["raw_todos"] > 0 and first["raw_comments"] is None and first["merged_data"] is None
+    versions_before = sorted(os.listdir(f"{root}/raw_todos"))
+    second = {r.asset: r.num_records for r in materialize_all_assets(
+        spark, root, catalog, pages, ledger, {"todos": todos, "comments": load(spark, sf001, "comments")},
+        run_id="r1").collect()}
+    assert sorted(os.listdir(f"{root}/raw_todos")) == versions_before
+    assert second["merged_data"] == second["raw_todos"] + second["raw_comments"]
