@@ -9,12 +9,13 @@ together at the end, so a failed run leaves every published table as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart.functions.payload import json_type, payload_records, record_field, typed_value
 from feedmart.functions.text import json_column_name
+from feedmart.functions.time import utc_date
 from feedmart.operators.combine import union_by_name
 from feedmart.operators.responses import (
     FEED_SCHEMAS,
@@ -25,6 +26,7 @@ from feedmart.operators.responses import (
     quarantine,
     response_records,
 )
+from feedmart.operators.sequence import neighbour_in_key
 from feedmart.plans.decode_sql import LATEST_PER_URL_SQL, USABLE, ingest_sql, records_sql
 from feedmart.sinks.store import StoredTable, commit_tables, read_table, stage_table
 from feedmart.sources.tables import load
@@ -331,25 +333,26 @@ def users_history(pages: DataFrame) -> DataFrame:
 
     Per user, responses are ordered by (fetched_at, page_id); a response
     starts a new version when its content differs from the previous
-    response holding the user.  Windows are partitioned by user id, so each
-    task sees only the few fetches of its users.
+    response holding the user.  Previous and next rows are found per user in
+    UTC-day buckets (:func:`feedmart.operators.sequence.neighbour_in_key`),
+    so a user present in very many fetches never lands in a single task.
     """
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                            T.StructField("email", T.StringType())])
     rec = response_records(counting_responses(pages.where(F.col("feed") == "users")), schema,
                            keep=["page_id", "fetched_at"]).where(F.col("id").isNotNull())
-    per_response = latest_per_key(rec, ["id", "page_id"], ["pos"])
-    w = Window.partitionBy("id").orderBy("fetched_at", "page_id")
-    content = F.struct("name", "email")
-    marked = per_response.withColumn(
-        "_new", F.coalesce(~content.eqNullSafe(F.lag(content).over(w)), F.lit(True)).cast("int")
-    ).withColumn("_version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = marked.where(F.col("_new") == 1).select(
-        F.col("id").alias("user_id"), "name", "email", F.col("fetched_at").alias("valid_from")
+    per_response = latest_per_key(rec, ["id", "page_id"], ["pos"]).drop("pos")
+    day = utc_date("fetched_at")
+    prev = neighbour_in_key(per_response, ["id"], ["fetched_at", "page_id"], ["page_id", "name", "email"], day)
+    changed = F.col("prev_page_id").isNull() | ~F.struct("name", "email").eqNullSafe(
+        F.struct(F.col("prev_name").alias("name"), F.col("prev_email").alias("email"))
     )
-    wv = Window.partitionBy("user_id").orderBy("valid_from")
-    return versions.withColumn("valid_to", F.lead("valid_from").over(wv)).withColumn(
-        "is_current", F.col("valid_to").isNull()
+    starts = prev.where(changed).select("id", "page_id", "name", "email", "fetched_at")
+    nxt = neighbour_in_key(starts, ["id"], ["fetched_at", "page_id"], ["fetched_at"], day, direction="next",
+                           prefix="next_")
+    return nxt.select(
+        F.col("id").alias("user_id"), "name", "email", F.col("fetched_at").alias("valid_from"),
+        F.col("next_fetched_at").alias("valid_to"), F.col("next_fetched_at").isNull().alias("is_current"),
     )
 
 

@@ -148,3 +148,19 @@ def test_rerun_with_same_run_id_rebuilds_only_failed_assets(spark, sf001, root):
         run_id="r1").collect()}
     assert sorted(os.listdir(f"{root}/raw_todos")) == versions_before
     assert second["merged_data"] == second["raw_todos"] + second["raw_comments"]
+
+
+@pytest.mark.parametrize("direction", ["previous", "next"])
+def test_neighbour_in_key_matches_plain_window(spark, direction):
+    from pyspark.sql import Window
+
+    from feedmart.operators.sequence import neighbour_in_key
+
+    # Made-up events: a hot key with many rows over several buckets, gaps, and a key with one row.
+    rows = [("hot", t, t * 7 % 13) for t in range(0, 400, 3)] + [("cold", 50, 1), ("b", 5, 2), ("b", 290, 3)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = neighbour_in_key(df, ["k"], ["t"], ["t", "v"], F.floor(F.col("t") / 97), direction=direction)
+    w = Window.partitionBy("k").orderBy("t")
+    shift = F.lag if direction == "previous" else F.lead
+    expected = df.select("*", shift("t").over(w).alias("prev_t"), shift("v").over(w).alias("prev_v"))
+    assert sorted(got.collect()) == sorted(expected.collect())
