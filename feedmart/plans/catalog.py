@@ -25,7 +25,7 @@ from feedmart.operators.responses import decode_feed
 from feedmart.plans.engagement import clean_columns, group_stats, user_stats, users_posts_enrichment
 from feedmart.plans.revenue import ratio_change, revenue_daily
 from feedmart.sinks.csv import write_csv
-from feedmart.sinks.store import _fs_path, read_table, store_table, table_exists
+from feedmart.sinks.store import create_marker, path_exists, read_table, store_table, table_exists
 from feedmart.sources.tables import load
 from feedmart.workspace import new_run_root
 
@@ -124,7 +124,6 @@ def materialize_all_assets(spark: SparkSession, root: str, catalog: DataFrame, p
     """Build and publish every catalog asset; one row per asset with its row count."""
     run_id = run_id or uuid.uuid4().hex
     done_dir = f"{root}/_runs/{run_id}"
-    fs, done_path = _fs_path(spark, done_dir)
     assets = build_order(catalog_assets(catalog, pages, ledger, feed_tables))
     names = {a.name for a in assets}
     failed: set[str] = set()
@@ -134,15 +133,15 @@ def materialize_all_assets(spark: SparkSession, root: str, catalog: DataFrame, p
         return read_table(spark, root, name)
 
     def build(asset: Asset) -> None:
-        marker = _fs_path(spark, f"{done_dir}/{asset.name}")[1]
+        marker = f"{done_dir}/{asset.name}"
         upstream = [d for d in set(asset.depends_on) | set(asset.inputs) if d in names]
         if any(d in failed for d in upstream):
             failed.add(asset.name)
-        elif not fs.exists(marker):
+        elif not path_exists(spark, marker):
             try:
                 stored = store_table(asset.build(get), root, asset.name)
                 write_csv(get(asset.name), f"{root}/exports/{asset.name}.csv")
-                fs.create(marker, False).close()
+                create_marker(spark, marker)
                 counts[asset.name] = stored.num_records
             except Exception:  # the asset keeps its previous version; dependents wait
                 failed.add(asset.name)

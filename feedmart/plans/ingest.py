@@ -9,14 +9,17 @@ together at the end, so a failed run leaves every published table as it was.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart.functions.payload import json_type, payload_records, record_field, typed_value
 from feedmart.functions.text import json_column_name
-from feedmart.functions.time import utc_date
+from feedmart.functions.time import utc_date, utc_instant
 from feedmart.operators.combine import union_by_name
+from feedmart.operators.profile import preview
 from feedmart.operators.responses import (
     FEED_SCHEMAS,
     counting_responses,
@@ -28,7 +31,8 @@ from feedmart.operators.responses import (
 )
 from feedmart.operators.sequence import neighbour_in_key
 from feedmart.plans.decode_sql import LATEST_PER_URL_SQL, USABLE, ingest_sql, records_sql
-from feedmart.sinks.store import StoredTable, commit_tables, read_table, stage_table
+from feedmart.sinks.csv import write_csv
+from feedmart.sinks.store import StoredTable, commit_tables, read_table, stage_table, store_table
 from feedmart.sources.tables import load
 from feedmart.workspace import new_run_root
 
@@ -40,8 +44,6 @@ def ingest_pipeline(pages: DataFrame, root: str, feeds: tuple[str, str], union_n
     Returns the run metadata of every published table plus the quarantine
     list of responses that could not be ingested.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     spark = pages.sparkSession
     staged = {}
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
@@ -61,9 +63,6 @@ def ingest_pipeline(pages: DataFrame, root: str, feeds: tuple[str, str], union_n
 
 def publish_metadata(spark: SparkSession, root: str, stored: StoredTable) -> StoredTable:
     """CSV export and 5-row preview of a committed table."""
-    from feedmart.operators.profile import preview
-    from feedmart.sinks.csv import write_csv
-
     table = read_table(spark, root, stored.name)
     write_csv(table, f"{root}/exports/{stored.name}.csv")
     stored.preview = [r.asDict(recursive=True) for r in preview(table).collect()]
@@ -138,8 +137,6 @@ def json_to_rows(pages: DataFrame, feed: str = "photos") -> tuple[DataFrame, Dat
 
 
 def json_to_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    from feedmart.sinks.store import store_table
-
     root = new_run_root(spark, "json_to_rows")
     records, rejected = json_to_rows(load(spark, folder, "api_pages"))
     store_table(rejected, root, "photos_rejected")
@@ -293,9 +290,6 @@ CUTOFF = "2026-11-01 00:00:00"
 
 
 def current_records_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    from feedmart.functions.time import utc_instant
-    from feedmart.sinks.store import store_table
-
     root = new_run_root(spark, "current_records_merge")
     pages = load(spark, folder, "api_pages")
     before = F.col("fetched_at") < utc_instant(CUTOFF)
@@ -308,8 +302,6 @@ def current_records_merge_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_change_log(pages: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Records added or retitled between the state at ``cutoff`` and the state with all responses."""
-    from feedmart.functions.time import utc_instant
-
     records = feed_records(pages)
     before = current_records(records.where(F.col("fetched_at") < utc_instant(cutoff))).select(
         "feed", "id", F.col("title").alias("_old"), F.lit(True).alias("_seen")
@@ -357,8 +349,6 @@ def users_history(pages: DataFrame) -> DataFrame:
 
 
 def users_history_versions_job(spark: SparkSession, folder: str) -> DataFrame:
-    from feedmart.sinks.store import store_table
-
     root = new_run_root(spark, "users_history_versions")
     store_table(users_history(load(spark, folder, "api_pages")), root, "users_history")
     return read_table(spark, root, "users_history")

@@ -112,3 +112,15 @@ def drop_versions(spark: SparkSession, root: str, name: str, versions) -> None:
         fs, marker = _fs_path(spark, f"{root}/{name}/{COMMITS}/{version}")
         fs.delete(marker, False)
         fs.delete(_fs_path(spark, path)[1], True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage Spark can reach."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (fails if it already exists)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, False).close()
