@@ -191,8 +191,8 @@ SELECT '{t}' AS table_name, sum(r)::BIGINT AS n_rows, count(i)::BIGINT AS n_ids,
        (sum(r) - sum(v))::BIGINT AS n_exact_copies,
        count(*) FILTER (WHERE i IS NOT NULL AND v > 1)::BIGINT AS n_conflicting_ids,
        count(*) FILTER (WHERE i IS NOT NULL AND r > 1) = 0 AS passed
-FROM (SELECT {c} AS i, sum(n) AS r, count(*) AS v FROM (SELECT {c}, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY 1)""".replace(
-            f"SELECT {c}, count(*) AS n FROM {t} GROUP BY ALL", f"SELECT *, count(*) AS n FROM {t} GROUP BY ALL"))
+FROM (SELECT {c} AS i, sum(n) AS r, count(*) AS v
+      FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY 1)""")
     return "\nUNION ALL\n".join(parts)
 
 

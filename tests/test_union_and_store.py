@@ -125,3 +125,17 @@ def test_version_trail_keeps_two_newest_of_its_own(spark, root):
     assert len(versions) == 2
     assert before <= set(os.listdir(f"{root}/t"))
     assert read_table(spark, root, "t").count() == 6
+
+
+def test_job_registry_covers_every_job_function():
+    import inspect
+
+    from feedmart import jobs
+    from feedmart.plans import catalog, engagement, ingest, landing, marts, quality, revenue, sketches
+    from feedmart.streaming import pages, revenue as streaming_revenue
+
+    defined = {
+        fn for m in (catalog, engagement, ingest, landing, marts, quality, revenue, sketches, pages, streaming_revenue)
+        for name, fn in inspect.getmembers(m, inspect.isfunction) if name.endswith("_job") and fn.__module__ == m.__name__
+    }
+    assert defined == set(jobs.JOBS.values())
