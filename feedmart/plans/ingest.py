@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from feedmart.functions.payload import json_type, payload_records, record_field, typed_value
 from feedmart.functions.text import json_column_name
-from feedmart.functions.time import utc_date, utc_instant
+from feedmart.functions.time import utc_hour_start, utc_instant
 from feedmart.operators.combine import union_by_name
 from feedmart.operators.profile import preview
 from feedmart.operators.responses import (
@@ -326,7 +326,7 @@ def users_history(pages: DataFrame) -> DataFrame:
     Per user, responses are ordered by (fetched_at, page_id); a response
     starts a new version when its content differs from the previous
     response holding the user.  Previous and next rows are found per user in
-    UTC-day buckets (:func:`feedmart.operators.sequence.neighbour_in_key`),
+    UTC-hour buckets (:func:`feedmart.operators.sequence.neighbour_in_key`),
     so a user present in very many fetches never lands in a single task.
     """
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
@@ -334,13 +334,13 @@ def users_history(pages: DataFrame) -> DataFrame:
     rec = response_records(counting_responses(pages.where(F.col("feed") == "users")), schema,
                            keep=["page_id", "fetched_at"]).where(F.col("id").isNotNull())
     per_response = latest_per_key(rec, ["id", "page_id"], ["pos"]).drop("pos")
-    day = utc_date("fetched_at")
-    prev = neighbour_in_key(per_response, ["id"], ["fetched_at", "page_id"], ["page_id", "name", "email"], day)
+    hour = utc_hour_start("fetched_at")
+    prev = neighbour_in_key(per_response, ["id"], ["fetched_at", "page_id"], ["page_id", "name", "email"], hour)
     changed = F.col("prev_page_id").isNull() | ~F.struct("name", "email").eqNullSafe(
         F.struct(F.col("prev_name").alias("name"), F.col("prev_email").alias("email"))
     )
     starts = prev.where(changed).select("id", "page_id", "name", "email", "fetched_at")
-    nxt = neighbour_in_key(starts, ["id"], ["fetched_at", "page_id"], ["fetched_at"], day, direction="next",
+    nxt = neighbour_in_key(starts, ["id"], ["fetched_at", "page_id"], ["fetched_at"], hour, direction="next",
                            prefix="next_")
     return nxt.select(
         F.col("id").alias("user_id"), "name", "email", F.col("fetched_at").alias("valid_from"),
