@@ -32,6 +32,7 @@ from feedmart.operators.responses import (
 from feedmart.operators.sequence import neighbour_in_key
 from feedmart.plans.decode_sql import LATEST_PER_URL_SQL, USABLE, ingest_sql, records_sql
 from feedmart.sinks.csv import write_csv
+from feedmart.sinks.partitioned import merge_buckets, read_bucketed
 from feedmart.sinks.store import StoredTable, commit_tables, read_table, stage_table, store_table
 from feedmart.sources.tables import load
 from feedmart.workspace import new_run_root
@@ -289,15 +290,49 @@ def merge_current(stored: DataFrame, batch: DataFrame) -> DataFrame:
 CUTOFF = "2026-11-01 00:00:00"
 
 
+CURRENT_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
+def _merge_rows(old: DataFrame, batch: DataFrame) -> DataFrame:
+    """Latest row per (feed, id) among stored rows and batch records."""
+    return latest_per_key(old.unionByName(batch), ["feed", "id"], ["fetched_at", "page_id", "pos"])
+
+
+def merge_current_records(records: DataFrame, path: str, n_buckets: int = 16) -> None:
+    """Upsert decoded records into the current-records table at ``path``.
+
+    The table keeps, per (feed, id), the record of the latest response (and
+    its position, so a later record of the same response wins).  It is
+    stored by feed and id bucket; a merge rewrites only the buckets its
+    records touch, and merging the same records again changes nothing.
+    """
+    batch = records.select("id", "page_id", "fetched_at", "title", "pos", "feed")
+    merge_buckets(batch, path, CURRENT_SCHEMA, ["feed", "id"], ["feed"], _merge_rows, n_buckets)
+
+
+def read_current_records(spark: SparkSession, path: str) -> DataFrame:
+    """The current-records table: one row per (feed, id)."""
+    return read_bucketed(spark, path, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+
+
 def current_records_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_root(spark, "current_records_merge")
+    path = f"{root}/current_records"
     pages = load(spark, folder, "api_pages")
     before = F.col("fetched_at") < utc_instant(CUTOFF)
-    store_table(current_records(feed_records(pages.where(before))), root, "current_records")
-    batch = feed_records(pages.where(~before))
-    merged = merge_current(read_table(spark, root, "current_records"), batch)
-    store_table(merged, root, "current_records")
-    return read_table(spark, root, "current_records")
+    merge_current_records(feed_records(pages.where(before)), path)
+    merge_current_records(feed_records(pages.where(~before)), path)
+    return read_current_records(spark, path)
 
 
 def records_change_log(pages: DataFrame, cutoff: str = CUTOFF) -> DataFrame:

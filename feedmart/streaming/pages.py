@@ -2,8 +2,9 @@
 
 Current records: every micro-batch of new responses is decoded (stateless)
 and merged into the stored current-records table by (feed, id), the later
-response winning.  The merge is idempotent and order-insensitive, so
-replays after a restart and responses delivered twice change nothing.
+response winning; only the id buckets the batch touches are rewritten.  The
+merge is idempotent and order-insensitive, so replays after a restart and
+responses delivered twice change nothing.
 Unusable responses of the batch go to a quarantine table keyed by page_id.
 
 Monitor: counting responses and their record counts are aggregated in
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart.operators.responses import counting_responses, quarantine, records_per_response
-from feedmart.plans.ingest import CURRENT_COLUMNS, current_records, feed_records, merge_current
+from feedmart.plans.ingest import feed_records, merge_current_records, read_current_records
 from feedmart.sinks.store import read_table, store_table, table_exists
-from feedmart.workspace import new_run_root
 from feedmart.streaming.common import VersionTrail, file_stream, run_available, table_glob, upsert
+from feedmart.workspace import new_run_root
 
 PAGES_SCHEMA = T.StructType(
     [
@@ -41,21 +42,15 @@ PAGES_SCHEMA = T.StructType(
 
 def _ingest_batch(root: str):
     trail = VersionTrail()
+    path = f"{root}/current_records"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = feed_records(batch)
-        if table_exists(spark, root, "current_records"):
-            merged = merge_current(read_table(spark, root, "current_records"), records)
-        else:
-            merged = current_records(records)
-        rejected = quarantine(batch)
+        merge_current_records(feed_records(batch), path)
+        rejected = quarantine(batch).dropDuplicates(["page_id"])
         if table_exists(spark, root, "page_quarantine"):
             old = read_table(spark, root, "page_quarantine")
-            rejected = old.join(rejected.select("page_id"), "page_id", "left_anti").unionByName(rejected.dropDuplicates(["page_id"]))
-        else:
-            rejected = rejected.dropDuplicates(["page_id"])
-        trail.add(spark, root, store_table(merged.select(*CURRENT_COLUMNS), root, "current_records"))
+            rejected = old.join(rejected.select("page_id"), "page_id", "left_anti").unionByName(rejected)
         trail.add(spark, root, store_table(rejected, root, "page_quarantine"))
 
     return apply
@@ -65,7 +60,7 @@ def run_page_ingest(spark: SparkSession, source: str, root: str, files_per_batch
     """Ingest all response files available under ``source``; returns the current records."""
     stream = file_stream(spark, source, PAGES_SCHEMA, files_per_batch)
     run_available(stream.writeStream.foreachBatch(_ingest_batch(root)), f"{root}/_checkpoints/page_ingest")
-    return read_table(spark, root, "current_records")
+    return read_current_records(spark, f"{root}/current_records")
 
 
 def streaming_page_ingest_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,3 +164,33 @@ def test_neighbour_in_key_matches_plain_window(spark, direction):
     shift = F.lag if direction == "previous" else F.lead
     expected = df.select("*", shift("t").over(w).alias("prev_t"), shift("v").over(w).alias("prev_v"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, root):
+    import datetime as dt
+
+    from feedmart.plans.ingest import merge_current_records, read_current_records
+
+    def records(rows):
+        return spark.createDataFrame(rows, "feed string, id long, page_id long, fetched_at timestamp, pos int, title string")
+
+    t0 = dt.datetime(2026, 10, 1)
+    path = f"{root}/current"
+    merge_current_records(records([("todos", i, 1, t0, i, f"t{i}") for i in range(40)]), path, n_buckets=8)
+
+    def files():
+        out = {}
+        for d, _, names in os.walk(path):
+            if "bucket=" in d:
+                out[os.path.relpath(d, path)] = sorted(n for n in names if n.endswith(".parquet"))
+        return out
+
+    before = files()
+    update = records([("todos", 7, 2, t0 + dt.timedelta(hours=1), 0, "new")])
+    merge_current_records(update, path, n_buckets=8)
+    after = files()
+    changed = [k for k in before if before[k] != after.get(k)]
+    assert len(changed) == 1
+    merge_current_records(update, path, n_buckets=8)
+    rows = {r.id: r.title for r in read_current_records(spark, path).collect()}
+    assert len(rows) == 40 and rows[7] == "new" and rows[8] == "t8"
