@@ -174,6 +174,11 @@ def _norm_get(obj, key):
     return None
 
 
+def text(obj, key):
+    v = _norm_get(obj, key)
+    return v if isinstance(v, str) else None
+
+
 def _py_double(v):
     if isinstance(v, bool) or v is None:
         return None
@@ -207,7 +212,6 @@ def test_users_flatten_matches_python_reading(spark, data_root, folder_name):
         for rec in records:
             address = _norm_get(rec, "address")
             geo = _norm_get(address, "geo")
-            text = lambda o, k: (lambda v: v if isinstance(v, str) else None)(_norm_get(o, k))
             expected.append((
                 _py_value(_norm_get(rec, "id"), "bigint"), text(rec, "name"), text(rec, "username"), text(rec, "email"),
                 text(address, "street"), text(address, "city"), text(address, "zipcode"),

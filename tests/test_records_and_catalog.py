@@ -37,7 +37,9 @@ def test_merge_equals_full_recompute_and_is_idempotent(spark, sf001):
 
 def test_users_history_versions(spark):
     # Made-up users feed responses: user 1 changes e-mail once, then returns to the same content.
-    u = lambda email: json.dumps([{"id": 1, "name": "A", "email": email}])
+    def u(email):
+        return json.dumps([{"id": 1, "name": "A", "email": email}])
+
     rows = [(1, "users", "p1", 100, u("a@x")), (2, "users", "p1", 200, u("a@x")),
             (3, "users", "p1", 300, u("b@x")), (4, "users", "p1", 400, u("b@x"))]
     got = users_history(_pages(spark, rows)).orderBy("valid_from").collect()
