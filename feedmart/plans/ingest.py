@@ -483,3 +483,39 @@ def decoded_field_coverage(pages: DataFrame) -> DataFrame:
 
 def decoded_field_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_field_coverage(load(spark, folder, "api_pages"))
+
+
+def _kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.LongType):
+        return "bigint"
+    if isinstance(dtype, T.BooleanType):
+        return "boolean"
+    if isinstance(dtype, T.StructType):
+        return "object"
+    return "string"
+
+
+_COVERAGE_COLUMNS = ", ".join(
+    f"('{feed}', '{f.name}', '{_kind(f.dataType)}')" for feed, schema in FEED_SCHEMAS.items() for f in schema.fields
+)
+
+DECODED_FIELD_COVERAGE_SQL = "WITH " + records_sql() + "," + LATEST_PER_URL_SQL + f""",
+cols(feed, "column", kind) AS (VALUES {_COVERAGE_COLUMNS}),
+r AS (SELECT rec.feed, rec.page_id, rec.pos, c."column", c.kind FROM rec JOIN cols c ON c.feed = rec.feed
+      WHERE rec.page_id IN (SELECT page_id FROM latest)),
+m AS (SELECT r.feed, r.page_id, r.pos, r."column", r.kind, count(kv.key) > 0 AS present,
+             first(kv.v ORDER BY kv.key) AS v
+      FROM r LEFT JOIN kv ON kv.page_id = r.page_id AND kv.pos = r.pos AND kv.col = replace(r."column", '_', '')
+      GROUP BY ALL),
+f AS (SELECT *, coalesce(CASE kind
+         WHEN 'bigint' THEN (json_type(v) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(v AS BIGINT) IS NOT NULL)
+                         OR (json_type(v) = 'VARCHAR' AND regexp_full_match(v ->> '$', '[0-9]+')
+                             AND TRY_CAST(v ->> '$' AS BIGINT) IS NOT NULL)
+         WHEN 'boolean' THEN json_type(v) = 'BOOLEAN'
+         WHEN 'object' THEN json_type(v) = 'OBJECT'
+         ELSE json_type(v) = 'VARCHAR' END, false) AS filled FROM m)
+SELECT feed, "column", count(*)::BIGINT AS n_records, count(*) FILTER (WHERE present)::BIGINT AS n_present,
+       count(*) FILTER (WHERE filled)::BIGINT AS n_filled,
+       count(*) FILTER (WHERE present AND json_type(v) <> 'NULL' AND NOT filled)::BIGINT AS n_rejected
+FROM f GROUP BY feed, "column"
+"""
