@@ -20,9 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.text import sql_whitespace
 from feedmart.operators.combine import union_by_name
 from feedmart.operators.responses import decode_feed
+from feedmart.plans.decode_sql import LATEST_PER_URL_SQL, records_sql
 from feedmart.plans.engagement import clean_columns, group_stats, user_stats, users_posts_enrichment
+from feedmart.plans.ingest import nested_value_sql
 from feedmart.plans.revenue import ratio_change, revenue_daily
 from feedmart.sinks.csv import write_csv
 from feedmart.sinks.store import create_marker, path_exists, read_table, store_table, table_exists
@@ -167,3 +170,33 @@ def materialize_all_assets_job(spark: SparkSession, folder: str) -> DataFrame:
         spark, root, load(spark, folder, "feed_catalog"), load(spark, folder, "api_pages"),
         load(spark, folder, "revenue_entries"), feed_tables,
     )
+
+
+def _materialize_all_assets_sql() -> str:
+    raw = "SELECT * FROM typed WHERE page_id IN (SELECT page_id FROM latest) AND feed = '{f}'"
+    company = f"lower(nullif(trim({nested_value_sql('kv_company', 'name')} ->> '$', {sql_whitespace()}), ''))"
+    return "WITH " + records_sql() + "," + LATEST_PER_URL_SQL + f""",
+users_company AS (SELECT k.page_id, k.pos, first(k.v ORDER BY k.key) FILTER (WHERE k.col = 'company') AS kv_company
+                  FROM kv k WHERE k.feed = 'users' AND k.page_id IN (SELECT page_id FROM latest)
+                  GROUP BY k.page_id, k.pos),
+n AS (SELECT feed, count(*) AS c FROM typed WHERE page_id IN (SELECT page_id FROM latest) GROUP BY feed),
+c AS (SELECT f, coalesce((SELECT c FROM n WHERE n.feed = f), 0) AS c
+      FROM (VALUES ('todos'), ('comments'), ('albums'), ('photos'), ('users'), ('posts')) v(f)),
+enriched AS (SELECT count(*) AS c FROM ({raw.format(f='posts')}) p JOIN ({raw.format(f='users')}) u ON u.id = p.user_id),
+companies AS (SELECT count(DISTINCT k) + max(CASE WHEN k IS NULL THEN 1 ELSE 0 END) AS c
+              FROM (SELECT {company} AS k FROM users_company)),
+days AS (SELECT count(DISTINCT CAST(booked_at AT TIME ZONE 'UTC' AS DATE)) AS c FROM revenue_entries)
+SELECT asset, num_records::BIGINT AS num_records FROM (
+  SELECT 'raw_' || f AS asset, c AS num_records FROM c
+  UNION ALL SELECT a, (SELECT sum(c) FROM c WHERE f IN ('todos', 'comments'))
+            FROM (VALUES ('merged_data'), ('final_analytics'), ('user_activity_mart')) v(a)
+  UNION ALL SELECT a, (SELECT sum(c) FROM c WHERE f IN ('albums', 'photos'))
+            FROM (VALUES ('enriched_albums'), ('album_stats'), ('album_engagement_mart')) v(a)
+  UNION ALL SELECT a, (SELECT c FROM c WHERE f = 'users') FROM (VALUES ('cleaned_users'), ('user_stats')) v(a)
+  UNION ALL SELECT 'enriched_posts', (SELECT c FROM enriched)
+  UNION ALL SELECT 'company_stats', (SELECT c FROM companies)
+  UNION ALL SELECT a, (SELECT c FROM days) FROM (VALUES ('revenue'), ('revenue__ratio_change')) v(a))
+"""
+
+
+MATERIALIZE_ALL_ASSETS_SQL = _materialize_all_assets_sql()

@@ -181,7 +181,7 @@ def users_feed_flatten_job(spark: SparkSession, folder: str) -> DataFrame:
     return users_feed_flatten(load(spark, folder, "api_pages"))
 
 
-def _nested_sql(obj: str, key: str) -> str:
+def nested_value_sql(obj: str, key: str) -> str:
     """DuckDB: the JSON value of the key of object ``obj`` that fills ``key``."""
     return (f"(SELECT value FROM json_each(CASE WHEN json_type({obj}) = 'OBJECT' THEN {obj} END) "
             f"WHERE lower(replace(key, '_', '')) = '{key.replace('_', '')}' ORDER BY key LIMIT 1)")
@@ -201,14 +201,14 @@ u AS (SELECT k.page_id, k.pos,
              first(k.v ORDER BY k.key) FILTER (WHERE k.col = 'address') AS address,
              first(k.v ORDER BY k.key) FILTER (WHERE k.col = 'company') AS company
       FROM kv k WHERE k.feed = 'users' AND k.page_id IN (SELECT page_id FROM latest) GROUP BY k.page_id, k.pos),
-g AS (SELECT u.*, {_nested_sql('address', 'geo')} AS geo FROM u)
+g AS (SELECT u.*, {nested_value_sql('address', 'geo')} AS geo FROM u)
 SELECT t.id, t.name, t.username, t.email,
-       {_text_sql(_nested_sql('g.address', 'street'))} AS street,
-       {_text_sql(_nested_sql('g.address', 'city'))} AS city,
-       {_text_sql(_nested_sql('g.address', 'zipcode'))} AS zipcode,
-       {_double_sql(_nested_sql('g.geo', 'lat'))} AS lat,
-       {_double_sql(_nested_sql('g.geo', 'lng'))} AS lng,
-       t.phone, {_text_sql(_nested_sql('g.company', 'name'))} AS company_name
+       {_text_sql(nested_value_sql('g.address', 'street'))} AS street,
+       {_text_sql(nested_value_sql('g.address', 'city'))} AS city,
+       {_text_sql(nested_value_sql('g.address', 'zipcode'))} AS zipcode,
+       {_double_sql(nested_value_sql('g.geo', 'lat'))} AS lat,
+       {_double_sql(nested_value_sql('g.geo', 'lng'))} AS lng,
+       t.phone, {_text_sql(nested_value_sql('g.company', 'name'))} AS company_name
 FROM typed t JOIN g USING (page_id, pos)
 WHERE t.feed = 'users' AND t.page_id IN (SELECT page_id FROM latest)"""
 
