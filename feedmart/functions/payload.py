@@ -32,11 +32,20 @@ USABLE_SHAPES = ("array", "empty", "columnar", "object")
 
 _RECORD = "map<string,variant>"
 
+#: Numbers in text: no type suffixes and no names such as NaN, which a cast alone accepts.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 
 def parse_payload(body: Column | str) -> Column:
-    """Body text as a VARIANT, null when it is not valid JSON."""
+    """Body text as a VARIANT, null when it is not valid JSON.
+
+    The parser ignores what follows a complete value, so the body is parsed within a list
+    that goes on after it: only a body that is one value leaves the list with two entries.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(c)
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"v":'), c, F.lit("},0]")))
+    whole = F.try_variant_get(wrapped, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0].v", "variant"))
 
 
 def json_type(value: Column) -> Column:
@@ -144,7 +153,7 @@ def typed_value(value: Column, dtype: T.DataType) -> Column:
         text = F.try_variant_get(value, "$", "string")
         return (
             F.when(kind == "BIGINT", F.try_variant_get(value, "$", dtype.simpleString()))
-            .when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast(dtype))
+            .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast(dtype))
         )
     if isinstance(dtype, T.StringType):
         return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
@@ -152,7 +161,10 @@ def typed_value(value: Column, dtype: T.DataType) -> Column:
         return F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
     if isinstance(dtype, T.DoubleType):
         return (
-            F.when(kind == "STRING", F.try_variant_get(value, "$", "string").try_cast("double"))
+            F.when(
+                (kind == "STRING") & F.try_variant_get(value, "$", "string").rlike(DECIMAL_PATTERN),
+                F.try_variant_get(value, "$", "string").try_cast("double"),
+            )
             .when(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
                   F.try_variant_get(value, "$", "double"))
         )

@@ -67,8 +67,9 @@ def top_albums_by_photos(photos: DataFrame, albums: DataFrame, k: int = 10) -> D
     """The ``k`` albums with most distinct photos, with the album title (null if unknown)."""
     best = top_k(photos_per_album(photos), [F.col("n_photos").desc(), F.col("album_id").asc()], k)
     titles = albums.select(F.col("id").alias("album_id"), "title")
-    # The ranked side holds at most k rows: broadcasting it is bounded.
-    return titles.join(F.broadcast(best), "album_id", "right").select("rank", "album_id", "n_photos", "title")
+    # The ranked side holds at most k rows: broadcasting it is bounded, and so is what it leaves of the titles.
+    named = titles.join(F.broadcast(best.select("album_id")), "album_id", "left_semi")
+    return best.join(F.broadcast(named), "album_id", "left").select("rank", "album_id", "n_photos", "title")
 
 
 def top_albums_by_photos_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,17 +15,16 @@ from feedmart.functions.text import normalized_email
 from feedmart.sources.tables import load
 
 
-def approx_distinct_commenters_per_post(comments: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct commenter addresses per post (HLL sketch, 2^``lg_config_k`` registers).
-
-    The DataSketches HLL sketch is exact while a post has few commenters (it
-    keeps a short list of hashes) and grows to full registers only for busy
-    posts, where its relative standard error is about 0.8 % at k=14; so
-    millions of small posts stay cheap.  Duplicated rows and row order do
-    not change a sketch.
+def approx_distinct_commenters_per_post(comments: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct commenter addresses per post (theta sketch of up to 2^``lg_entries`` hashes).
+
+    The sketch is exact while a post has fewer commenters than that, and keeps
+    the smallest hashes beyond, with a relative standard error of about 0.8 %
+    at 14; so millions of small posts stay cheap.  Duplicated rows and row
+    order do not change the estimate.
     """
     return comments.groupBy("post_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(normalized_email("email"), lg_config_k))
+        F.theta_sketch_estimate(F.theta_sketch_agg(normalized_email("email"), lg_entries))
         .cast("double").alias("n_commenters_est")
     )
 

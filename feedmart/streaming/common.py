@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 from feedmart.sinks.store import drop_versions, read_table, store_table, table_exists
 
 
+#: Files that one micro-batch takes, so that its cost is spread over many tasks.
+FILES_PER_BATCH = 10_000
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """New Parquet files under ``path`` as a stream, oldest first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")

@@ -7,10 +7,11 @@ merge is idempotent and order-insensitive, so replays after a restart and
 responses delivered twice change nothing.
 Unusable responses of the batch go to a quarantine table keyed by page_id.
 
-Monitor: counting responses and their record counts are aggregated in
-one-hour event-time windows of ``fetched_at`` with a watermark, so the
-state of closed windows is dropped; each micro-batch upserts the windows it
-changed into the monitoring table.
+Monitor: each micro-batch stores how many counting responses and records it
+adds to the one-hour windows of ``fetched_at``, under its own batch id.  A
+window is the sum of what all batches added to it, so responses may arrive in
+any order and however late, and a batch replayed after a restart replaces its
+own counts.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmart.functions.time import utc_hour_start
 from feedmart.operators.responses import counting_responses, quarantine, records_per_response
 from feedmart.plans.ingest import feed_records, merge_current_records, read_current_records
 from feedmart.sinks.store import read_table, store_table, table_exists
-from feedmart.streaming.common import VersionTrail, file_stream, run_available, table_glob, upsert
+from feedmart.streaming.common import FILES_PER_BATCH, VersionTrail, file_stream, run_available, table_glob
 from feedmart.workspace import new_run_root
 
 PAGES_SCHEMA = T.StructType(
@@ -56,7 +58,7 @@ def _ingest_batch(root: str):
     return apply
 
 
-def run_page_ingest(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def run_page_ingest(spark: SparkSession, source: str, root: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Ingest all response files available under ``source``; returns the current records."""
     stream = file_stream(spark, source, PAGES_SCHEMA, files_per_batch)
     run_available(stream.writeStream.foreachBatch(_ingest_batch(root)), f"{root}/_checkpoints/page_ingest")
@@ -68,32 +70,27 @@ def streaming_page_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_page_ingest(spark, table_glob(folder, "api_pages"), root)
 
 
-WATERMARK_DELAY = "2 hours"
-
-
-def hourly_records_stream(pages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Streaming plan: counting responses and records per feed and one-hour window."""
+def hourly_records(pages: DataFrame) -> DataFrame:
+    """Counting responses and their records per feed and one-hour window."""
     counted = records_per_response(counting_responses(pages))
-    return (
-        counted.withWatermark("fetched_at", delay)
-        .groupBy("feed", F.window("fetched_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_responses"), F.sum("n_records").cast("long").alias("n_records"))
-        .select("feed", F.col("w.start").alias("window_start"), "n_responses", "n_records")
+    return counted.groupBy("feed", utc_hour_start("fetched_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_responses"), F.sum("n_records").cast("long").alias("n_records")
     )
 
 
-def run_hourly_monitor(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def run_hourly_monitor(spark: SparkSession, source: str, root: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Monitor all response files available under ``source``; returns the monitoring table."""
-    stream = hourly_records_stream(file_stream(spark, source, PAGES_SCHEMA, files_per_batch))
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        upsert(root, "feed_records_hourly", ["feed", "window_start"])
-    )
-    run_available(writer, f"{root}/_checkpoints/feed_records_hourly")
-    return read_table(spark, root, "feed_records_hourly")
+    counts = f"{root}/feed_records_hourly"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hourly_records(batch).coalesce(1).write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+
+    stream = file_stream(spark, source, PAGES_SCHEMA, files_per_batch)
+    run_available(stream.writeStream.foreachBatch(add), f"{root}/_checkpoints/feed_records_hourly")
+    parts = spark.read.schema("feed string, window_start timestamp, n_responses long, n_records long").parquet(counts)
+    return parts.groupBy("feed", "window_start").agg(F.sum("n_responses").alias("n_responses"), F.sum("n_records").alias("n_records"))
 
 
 def feed_records_hourly_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_root(spark, "feed_records_hourly_stream")
     return run_hourly_monitor(spark, table_glob(folder, "api_pages"), root)
-
-

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from feedmart.functions.time import utc_date
 from feedmart.sinks.store import read_table
-from feedmart.streaming.common import file_stream, run_available, table_glob, upsert
+from feedmart.streaming.common import FILES_PER_BATCH, file_stream, run_available, table_glob, upsert
 from feedmart.workspace import new_run_root
 
 LEDGER_SCHEMA = T.StructType(
@@ -41,7 +41,7 @@ def daily_revenue_stream(entries: DataFrame) -> DataFrame:
     )
 
 
-def run_revenue_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def run_revenue_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Process all ledger files available under ``source``; returns the daily totals table."""
     stream = daily_revenue_stream(file_stream(spark, source, LEDGER_SCHEMA, files_per_batch))
     writer = stream.writeStream.outputMode("update").foreachBatch(upsert(root, "revenue_daily_stream", ["dt"]))

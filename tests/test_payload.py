@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.functions.payload import parse_payload, payload_shape
+from feedmart.functions.payload import parse_payload, payload_shape, typed_value
 from feedmart.operators.responses import FEED_SCHEMAS, classify_responses, decode_feed, quarantine, response_records
 
 BODIES = [
@@ -232,3 +232,17 @@ def test_field_coverage_counts_rejected_values(spark):
     got = {r.column: (r.n_records, r.n_present, r.n_filled, r.n_rejected)
            for r in decoded_field_coverage(_pages(spark, [("todos", 200, body)])).collect()}
     assert got == {"id": (3, 3, 2, 1), "user_id": (3, 2, 2, 0), "title": (3, 3, 2, 1), "completed": (3, 3, 2, 0)}
+
+
+def test_text_around_a_json_value_is_rejected(spark):
+    # Made-up bodies: only the first three are one JSON value each.
+    bodies = ['[{"id":1}] ', '{"a":1}', "null", '[{"id":1}] trailing', "[1]]", "1}", "1}]", "1,2", '1},{"v":2', "", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert [r.ok for r in rows.select("i", parse_payload("body").isNotNull().alias("ok")).orderBy("i").collect()] == [True] * 3 + [False] * 8
+
+
+def test_only_plain_numbers_become_numbers(spark):
+    # Made-up values that a cast alone would accept.
+    rows = spark.createDataFrame([('"12.3d"',), ('"NaN"',), ('"12.5"',), ('"12\\n"',)], "v string").select(F.parse_json("v").alias("v"))
+    got = [tuple(r) for r in rows.select(typed_value(F.col("v"), T.DoubleType()).alias("d"), typed_value(F.col("v"), T.LongType()).alias("n")).collect()]
+    assert got[:3] == [(None, None), (None, None), (12.5, None)] and got[3][1] is None

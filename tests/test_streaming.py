@@ -10,7 +10,7 @@ from feedmart.plans.ingest import current_records, feed_records
 from feedmart.plans.landing import payload_shape_classify
 from feedmart.plans.revenue import revenue_daily
 from feedmart.sources.tables import load
-from feedmart.streaming.pages import run_hourly_monitor, run_page_ingest
+from feedmart.streaming.pages import hourly_records, run_hourly_monitor, run_page_ingest
 from feedmart.streaming.revenue import run_revenue_stream
 
 
@@ -67,3 +67,14 @@ def test_hourly_monitor_totals_match_shapes(spark, sf001, root):
     shapes = payload_shape_classify(pages).where(F.col("shape").isin("array", "empty", "columnar", "object"))
     expected = shapes.groupBy("feed").agg(F.sum("n_pages").alias("n"), F.sum("n_records").alias("r"))
     assert sorted(totals.collect()) == sorted(expected.collect())
+
+
+def test_hourly_monitor_counts_late_files_in_any_order(spark, sf001, root):
+    pages = load(spark, sf001, "api_pages")
+    staged = _land_in_parts(pages, "fetched_at", f"{root}/staged", 4)
+    landing = f"{root}/landing"
+    _move_in(staged[3:], landing)
+    run_hourly_monitor(spark, landing, root, files_per_batch=1)
+    _move_in([staged[1], staged[0], staged[2]], landing)
+    result = run_hourly_monitor(spark, landing, root, files_per_batch=1)
+    assert sorted(result.collect()) == sorted(hourly_records(pages).collect())
