@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -180,6 +181,8 @@ class _WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in (b",", b".") and word[-2:-1].isalnum():
             out = self[word[:-1]] + self[word[-1:]]  # marks after a letter or digit are encoded on their own
+        elif word.isalpha() and word.islower():  # a-z only: nothing to normalise or to split
+            out = array("H", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
         else:
             text = word.decode()
             lower = "".join(map(str.lower, text))
@@ -187,7 +190,7 @@ class _WordIds(dict):
                 ids = [t.id for t in self.model.tokenize("".join(map(self.letters.__getitem__, lower.encode())))]
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            out = np.array(ids, np.uint16).tobytes()
+            out = array("H", ids).tobytes()
         if len(self) >= KEPT_WORDS:
             self.clear()
         self[word] = out
