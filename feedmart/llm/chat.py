@@ -20,8 +20,14 @@ def escape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
 
 
+def escape_name(name: Column) -> Column:
+    """Escape a role or kind, which ends at the first ``>`` of its control string."""
+    return F.replace(escape(name), F.lit(">"), F.lit("&gt;"))
+
+
 def unescape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
+    """Undo ``escape`` and ``escape_name``."""
+    return F.replace(F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">")), F.lit("&amp;"), F.lit("&"))
 
 
 def text_part(text: Column) -> Column:
@@ -34,7 +40,7 @@ def text_part(text: Column) -> Column:
 def _render(part: Column) -> Column:
     """Text for a text part, else a placeholder that names the kind."""
     return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<"), escape(F.coalesce(part["kind"], F.lit("file"))), F.lit("/>"))
+        F.concat(F.lit("<"), escape_name(F.coalesce(part["kind"], F.lit("file"))), F.lit("/>"))
     )
 
 
@@ -51,7 +57,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     is one training text, so all its turns meet in one row.
     """
     parts = F.coalesce("parts", F.array().cast(turns.schema["parts"].dataType))
-    role = escape(F.coalesce("role", F.lit("")))
+    role = escape_name(F.coalesce("role", F.lit("")))
     opening = F.concat(F.lit("<turn "), role, F.lit(">"))
     body = F.array_join(F.transform(parts, _render), "")
     files = F.transform(F.filter(parts, lambda p: ~p["kind"].eqNullSafe(F.lit("text"))), lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), p["tokens"].alias("tokens")))

@@ -90,11 +90,13 @@ def test_chats_with_attachments_read_back(spark):
         (1, 2, "assistant", [("text", "</turn>\n&lt;<turn user>", None, 0)]),
         (1, 1, "user", [("text", "see ", None, 0), ("image", None, "a.png", 85), ("text", None, None, None)]),
         (1, 3, None, None),
+        (1, 4, "tool>&gt;", [("text", "> &gt;", None, 0)]),
     ]
     made = format_chats(spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts array<{part}>"))
     row, back = made.first(), read_chats(made).first()
     assert [tuple(a) for a in row.attachments] == [(1, "image", "a.png", 85)] and row.attachment_tokens == 85
-    assert back.learned == "</turn>\n&lt;<turn user>" and [t.role for t in back.turns] == ["user", "assistant", ""]
+    assert back.learned == "</turn>\n&lt;<turn user>" and [t.role for t in back.turns] == ["user", "assistant", "", "tool>&gt;"]
+    assert back.turns[3].text == "> &gt;"
 
 
 def test_page_text_without_the_rest(spark):
