@@ -30,20 +30,23 @@ _KEY = ["doc_id", "text_hash"]
 _LINES = "doc_id long, text_hash long, line int, at int, name long, runs array<int>"
 
 
-def shortest_runs(counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last lines of all shortest runs of lines that have ``words`` words.
+def shortest_runs(counts: np.ndarray, texts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and lengths, in order, of all shortest runs of lines that have ``words`` words.
 
-    From each line the shortest run that starts there, and the one that ends there.  Any run
-    with enough words is exactly covered by those inside it.
+    ``counts`` holds the words of each line and ``texts`` the number of its text.  From each line
+    the shortest run that starts there, and the one that ends there.  Any run with enough words is
+    exactly covered by those inside it.
     """
+    n, lines = len(counts), np.arange(len(counts))
     sums = np.concatenate(([0], np.cumsum(counts)))
-    lines = np.arange(len(counts))
     last = np.searchsorted(sums, sums[:-1] + words) - 1
     first = np.searchsorted(sums, sums[1:] - words, side="right") - 1
-    starts = np.concatenate((lines[last < len(counts)], first[first >= 0]))
-    ends = np.concatenate((last[last < len(counts)], lines[first >= 0]))
-    pairs = np.unique(np.stack((starts, ends), 1), axis=0) if len(starts) else np.zeros((0, 2), np.int64)
-    return pairs[:, 0], pairs[:, 1]
+    ahead = (last < n) & (texts[np.minimum(last, n - 1)] == texts)
+    back = (first >= 0) & (texts[np.maximum(first, 0)] == texts)
+    starts = np.concatenate((lines[ahead], first[back]))
+    ends = np.concatenate((last[ahead], lines[back]))
+    runs = np.unique(starts * (n + 1) + ends - starts + 1)
+    return runs // (n + 1), runs % (n + 1)
 
 
 def _lines(words: int):
@@ -68,11 +71,8 @@ def _lines(words: int):
                 first_of_row = np.searchsorted(rows, np.arange(part.num_rows + 1))
                 text_starts = np.concatenate(([0], np.cumsum([len(t.as_buffer()) + 1 if t.is_valid else 1 for t in part.column("text")])[:-1]))
                 first_line = np.searchsorted(breaks, text_starts)
-                lengths: list[list[int]] = [[] for _ in range(len(begins))]
-                for row in range(part.num_rows):
-                    a, b = first_of_row[row], first_of_row[row + 1]
-                    for start, end in zip(*(x.tolist() for x in shortest_runs(counts[a:b], words)), strict=True):
-                        lengths[a + start].append(end - start + 1)
+                starts, lengths = shortest_runs(counts, rows, words)
+                offsets = np.searchsorted(starts, np.arange(len(begins) + 1))
                 at = pa.array(rows)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -81,7 +81,7 @@ def _lines(words: int):
                         pa.array((np.arange(len(begins)) - first_of_row[rows]).astype(np.int32)),
                         pa.array((all_lines - first_line[rows]).astype(np.int32)),
                         pa.array(names),
-                        pa.array(lengths, pa.list_(pa.int32())),
+                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(lengths, pa.int32())),
                     ],
                     names=["doc_id", "text_hash", "line", "at", "name", "runs"],
                 )
@@ -102,7 +102,8 @@ def repeated_runs(docs: DataFrame, words: int = LEAST_WORDS) -> DataFrame:
     ``text_hash`` and ``cuts``, the first and last line numbers (from 0, blank lines counted) of
     runs to delete.  Copies are ordered by ``doc_id``, ``text_hash`` and line.
     """
-    level = keep(_repeated(docs.select(*_KEY, "text").mapInArrow(_lines(words), _LINES)), "repeated-lines")
+    lines = keep(docs.select(*_KEY, "text").mapInArrow(_lines(words), _LINES), "lines")  # read twice below
+    level = keep(_repeated(lines), "repeated-lines")
     runs = level.select(*_KEY, "line", F.explode("runs").alias("length"))
     found, size = [], 1
     while True:
