@@ -1,11 +1,11 @@
 """Near-duplicate vectors by neighbour descent.
 
-A first neighbour graph links vectors that fall into the same cell of random
-hyperplanes.  It is refined in rounds: neighbours of a vector are compared with
-each other, and pairs that are closer than the list's farthest entry join the
-lists.  Lists that fill up with near duplicates are enlarged.  A sample of
-vectors is compared with all others to measure how many links the graph has;
-below the wanted recall more cells are added.
+Vectors that fall into the same cell of random hyperplanes are compared with
+each other, and those that link join into groups.  Each vector also keeps a
+short list of its closest neighbours in other groups.  The lists are refined in
+rounds: neighbours of a vector are compared with each other, until a round
+joins no more groups.  Members of one's own group never enter a list, so a
+large group cannot hide a link to another one.
 
 Links within a group of near duplicates are counted at the end, block by
 block, so that a large group needs no list of all its pairs.
@@ -24,10 +24,10 @@ from feedmart.llm.components import components, keep
 from feedmart.sources.tables import load
 
 LINK_FROM = 0.9
-#: Neighbours a list holds at first; a list that is full of links is doubled.
+#: Neighbours a list holds; vectors that link are joined instead.
 NEIGHBOURS = 8
 CELL_SIZE, CELLS = 128, 12
-#: Vectors compared at once; larger groups are cut into blocks of this size.
+#: Vectors compared at once; larger groups are cut into blocks of about this size.
 BLOCK = 1024
 AUDITED, WANTED_RECALL, ROUNDS = 256, 0.97, 4
 #: Entries farther than this are no use in finding links.
@@ -54,7 +54,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _cells(bits: int, first: int, count: int):
-    """The cell of each vector in ``count`` random partitions: the signs towards ``bits`` directions."""
+    """Add the cells of each vector in ``count`` random partitions: the signs towards ``bits`` directions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,65 +62,157 @@ def _cells(bits: int, first: int, count: int):
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
                 x = _matrix(part.column("unit"))
-                for k in range(first, first + count):
-                    directions = np.random.default_rng([k, int(size)]).standard_normal((x.shape[1], bits))
-                    cell = ((x @ directions > 0) @ (1 << np.arange(bits))) + (np.int64(k) << 40) + (np.int64(size % 509) << 30)
-                    yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), part.column("vec_id"), part.column("unit")], names=["cell", "vec_id", "unit"])
+                cells = np.empty((len(x), count), np.int64)
+                for k in range(count):
+                    directions = np.random.default_rng([first + k, int(size)]).standard_normal((x.shape[1], bits))
+                    cells[:, k] = ((x @ directions > 0) @ (1 << np.arange(bits))) + (np.int64(first + k) << 40)
+                offsets = pa.array(np.arange(len(x) + 1) * count, pa.int32())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(offsets, pa.array(cells.ravel()))], names=[*part.schema.names, "cells"])
 
     return run
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str, most: int) -> Iterator[pa.Table]:
-    """Rows with the same key, which follow each other, in tables of at most ``most`` rows."""
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows with the same key, which follow each other, as one table."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)] if len(keys) else [0]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if held and (keys[a] != last or sum(h.num_rows for h in held) >= most):
+            if held and keys[a] != last:
                 yield pa.Table.from_batches(held)
                 held = []
-            while b - a > most:
-                yield pa.Table.from_batches([batch.slice(a, most)])
-                a += most
             held.append(batch.slice(a, b - a))
             last = keys[a]
     if held:
         yield pa.Table.from_batches(held)
 
 
-_EDGES = "a long, b long, cosine double"
+_PAIRS = "a long, b long, cosine double"
 
 
-def _compare(key: str, neighbours: int):
-    """Each vector's closest ones among those with the same key."""
+def _trees(linked: np.ndarray) -> np.ndarray:
+    """The first member of each row's group, by the links of a square table."""
+    tree = np.arange(len(linked))
+    left = linked.any(1)
+    for start in np.flatnonzero(left):
+        if not left[start]:
+            continue
+        left[start], reached = False, [start]
+        while reached:
+            new = np.flatnonzero(linked[reached.pop()] & left)
+            left[new], tree[new] = False, start
+            reached.extend(new.tolist())
+    return tree
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, key, BLOCK):
-            if group.num_rows < 2 or len(set(map(len, group.column("unit").to_pylist()))) > 1:
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the vectors of each tile.
+
+    Returns pairs that join all groups with a link between them, without a cosine, and the
+    closest neighbours of each vector in groups that stay apart.
+    """
+    for tile in _groups(batches, "tile"):
+        lengths = np.array([len(u) for u in tile.column("unit").to_pylist()])
+        for length in np.unique(lengths):
+            group = tile.filter(pa.array(lengths == length))
+            if group.num_rows < 2:
                 continue
-            ids, x = group.column("vec_id").to_numpy(), _matrix(group.column("unit"))
+            ids, own, x = group.column("vec_id").to_numpy(), group.column("component").to_numpy(), _matrix(group.column("unit"))
             near = x @ x.T
-            near[ids[:, None] == ids] = -2
-            k = min(neighbours, len(ids) - 1)
-            best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-            cosine = np.take_along_axis(near, best, 1)
-            row, column = np.nonzero(cosine >= LINK_FROM - FAR)
+            np.fill_diagonal(near, -2)
+            tree = _trees(near >= LINK_FROM)
+            joins = own != own[tree]
+            row, column = np.nonzero(near >= LINK_FROM - FAR)
+            apart = (tree[row] != tree[column]) & (own[row] != own[column])
+            row, column = row[apart], column[apart]
+            cosine = near[row, column]
+            order = np.lexsort((-cosine, row))
+            row, column, cosine = row[order], column[order], cosine[order]
+            closest = np.arange(len(row)) - np.searchsorted(row, row) < NEIGHBOURS
+            n = int(joins.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row]), pa.array(ids[best[row, column]]), pa.array(cosine[row, column])], names=["a", "b", "cosine"]
+                [
+                    pa.array(np.concatenate([own[tree][joins], ids[row[closest]]])),
+                    pa.array(np.concatenate([own[joins], ids[column[closest]]])),
+                    pa.array(np.concatenate([np.zeros(n), cosine[closest]]), mask=np.arange(n + closest.sum()) < n),
+                ],
+                names=["a", "b", "cosine"],
             )
 
-    return run
+
+def _compared(tiles: DataFrame, name: str) -> DataFrame:
+    """Pairs found in tiles of ``vec_id``, ``component`` and ``unit``."""
+    return keep(tiles.select("tile", "vec_id", "component", "unit").repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare, _PAIRS), name)
+
+
+def _named(vectors: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Vectors with the group each is in; a vector without links is its own group."""
+    if groups is None:
+        return vectors.withColumn("component", F.col("vec_id"))
+    known = groups.select(F.col("node").alias("vec_id"), "component")
+    return vectors.join(known, "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id"))
+
+
+def _in_cells(units: DataFrame, groups: DataFrame | None, bits: int, first: int, count: int) -> DataFrame:
+    rows = _named(units, groups).select("vec_id", "component", "unit")
+    placed = rows.mapInArrow(_cells(bits, first, count), "vec_id long, component long, unit binary, cells array<long>")
+    return placed.select("vec_id", "component", "unit", F.explode("cells").alias("cell"))
+
+
+def _crowded(cells: DataFrame) -> DataFrame:
+    """Cells with more than a block of vectors: the blocks of each large group in them, and of all other vectors."""
+    sizes = cells.groupBy("cell", "component").agg(F.count("*").alias("n"))
+    large = F.col("n") > BLOCK
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    return keep(
+        sizes.groupBy("cell")
+        .agg(
+            F.sum("n").alias("total"),
+            F.ceil(F.coalesce(F.sum(F.when(~large, F.col("n"))), F.lit(0)) / BLOCK).cast("int").alias("others"),
+            F.array_sort(F.collect_list(F.when(large, F.struct("component", blocks.alias("blocks"))))).alias("large"),
+        )
+        .where(F.col("total") > BLOCK)
+        .drop("total"),
+        "crowded-cells",
+    )
 
 
-def _best(edges: DataFrame, neighbours: int) -> DataFrame:
-    """The lists: the closest neighbours of each vector, in both directions."""
-    both = edges.union(edges.select("b", "a", "cosine")).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    ranked = both.groupBy("a").agg(F.slice(F.reverse(F.array_sort(F.collect_list(F.struct("cosine", "b")))), 1, neighbours).alias("near"))
+def _block(blocks: str) -> str:
+    return f"cast(pmod(xxhash64(vec_id, cell), {blocks}) as int)"
+
+
+def _across(cells: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Tiles of two blocks of a crowded cell, without those whose vectors are all in one group."""
+    placed = (
+        cells.join(crowded, "cell")
+        .withColumn("at", F.expr("cast(array_position(large.component, component) as int)"))
+        .withColumn("own", F.expr("if(at = 0, others, large[greatest(at, 1) - 1].blocks)"))
+        .withColumn("start", F.expr("if(at = 0, 0, others + aggregate(slice(large.blocks, 1, greatest(at, 1) - 1), 0, (s, x) -> s + x))"))
+        .withColumn("block", F.expr("start + " + _block("own")))
+        .withColumn("last", F.expr("others + aggregate(large.blocks, 0, (s, x) -> s + x) - 1"))
+        .withColumn("other", F.explode(F.expr("filter(sequence(0, last), o -> at = 0 or o < start or o >= start + own)")))
+    )
+    return placed.withColumn("tile", F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")))
+
+
+def _best(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists: the closest neighbours of each vector in other groups, in both directions."""
+    both = pairs.union(pairs.select("b", "a", "cosine")).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    for end in ("a", "b"):
+        both = _named(both.withColumnRenamed(end, "vec_id"), groups).withColumnsRenamed({"vec_id": end, "component": f"group_{end}"})
+    ranked = both.where("group_a != group_b").groupBy("a").agg(F.slice(F.reverse(F.array_sort(F.collect_list(F.struct("cosine", "b")))), 1, NEIGHBOURS).alias("near"))
     return ranked.select("a", F.explode("near").alias("n")).select("a", F.col("n.b").alias("b"), F.col("n.cosine").alias("cosine"))
 
 
+def _joined(groups: DataFrame | None, pairs: DataFrame) -> DataFrame:
+    """The groups after joining those that the pairs without a cosine name."""
+    new = pairs.where("cosine is null").select("a", "b")
+    links = new if groups is None else new.union(groups.select("node", "component"))
+    return keep(components(links, "a", "b"), "vector-groups")
+
+
 def _audit(units: DataFrame, links: DataFrame) -> float:
     """Share of the links of some vectors, found by comparing them with all, that lie within one component."""
     sample = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).collect()  # a fixed number of vectors
@@ -148,7 +240,7 @@ def _audit(units: DataFrame, links: DataFrame) -> float:
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the two sides of a tile, for the vectors of the first side."""
-    for group in _groups(batches, "tile", 2 * BLOCK * 8):
+    for group in _groups(batches, "tile"):
         side = group.column("side").to_numpy()
         ids, x = group.column("vec_id").to_numpy(), _matrix(group.column("unit"))
         own, other = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
@@ -172,24 +264,31 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     units = keep(rows.mapInArrow(_units, "vec_id long, unit binary").groupBy("vec_id").agg(F.min("unit").alias("unit")), "unit-vectors")
     total = units.count()
     bits = max(1, min(28, int(np.log2(max(total, 1) / CELL_SIZE + 1)) + 1))
-    edges, neighbours = None, NEIGHBOURS
+    groups = pairs = None
     for attempt in range(ROUNDS):
-        cells = units.mapInArrow(_cells(bits, attempt * CELLS, CELLS), "cell long, vec_id long, unit binary")
-        close = cells.repartition("cell").sortWithinPartitions("cell", F.xxhash64("vec_id")).mapInArrow(_compare("cell", neighbours), _EDGES)
-        edges = keep(_best(close if edges is None else close.union(edges), neighbours), "neighbours")
-        known = edges.count()
+        cells = _in_cells(units, groups, bits, attempt * CELLS, CELLS)
+        crowded = _crowded(cells)
+        # Each block of a crowded cell is compared with itself first.  That joins large groups, so that
+        # afterwards their blocks need only be compared with vectors outside them.
+        total_blocks = F.expr("coalesce(others + aggregate(large.blocks, 0, (s, x) -> s + x), 1)")
+        alone = cells.join(crowded, "cell", "left").withColumn("blocks", total_blocks).withColumn("tile", F.expr(f"xxhash64(cell, {_block('blocks')})"))
+        found = _compared(alone, "cell-pairs")
+        groups = _joined(groups, found)
+        near = found.where("cosine is not null")
+        pairs = near if pairs is None else pairs.union(near)
+        if not crowded.isEmpty():
+            cells = _in_cells(units, groups, bits, attempt * CELLS, CELLS)
+            found = _compared(_across(cells, _crowded(cells)), "block-pairs")
+            groups, pairs = _joined(groups, found), pairs.union(found.where("cosine is not null"))
         while True:
-            full = edges.where(F.col("cosine") >= LINK_FROM).groupBy("a").count().where(F.col("count") >= neighbours)
-            if neighbours < BLOCK // 8 and not full.isEmpty():
-                neighbours *= 2
             # Neighbours of one vector meet under its id and are compared with each other.
-            met = edges.select(F.col("a").alias("via"), F.col("b").alias("vec_id")).union(edges.select("a", "a").distinct())
-            closer = met.join(units, "vec_id").select("via", "vec_id", "unit").repartition("via").sortWithinPartitions("via").mapInArrow(_compare("via", neighbours), _EDGES)
-            edges = keep(_best(closer.union(edges), neighbours), "neighbours")
-            before, known = known, edges.count()
-            if known <= before * 1.01:
+            pairs = keep(_best(pairs, groups), "neighbours")
+            met = pairs.select(F.col("a").alias("tile"), F.col("b").alias("vec_id")).union(pairs.select("a", "a").distinct())
+            found = _compared(_named(met.join(units, "vec_id"), groups), "met-pairs")
+            pairs = pairs.union(found.where("cosine is not null"))
+            if found.where("cosine is null").isEmpty():
                 break
-        groups = keep(components(edges.where(F.col("cosine") >= LINK_FROM), "a", "b"), "vector-groups")
+            groups = _joined(groups, found)
         if _audit(units, groups) >= WANTED_RECALL:
             break
 

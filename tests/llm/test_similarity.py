@@ -66,3 +66,14 @@ def test_vector_links_match_all_pairs(spark):
     assert len(got) == len(vectors)
     for i in range(len(vectors)):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (sum(a == i for a, _ in linked), low[i], low[i] == i)
+
+def test_links_between_large_tight_groups_are_found(spark):
+    # Two groups of close copies, each larger than a list of neighbours, with links between them.
+    rng = np.random.default_rng(5)
+    one, side = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    centres = [one, 0.92 * one + np.sqrt(1 - 0.92**2) * side]
+    x = np.concatenate([c + rng.standard_normal((200, 32)) * 0.002 for c in centres])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    expected = {i: (int(n) - 1, 0) for i, n in enumerate((x @ x.T >= 0.9).sum(1))}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()} == expected
