@@ -7,12 +7,18 @@ rounds: neighbours of a vector are compared with each other, until a round
 joins no more groups.  Members of one's own group never enter a list, so a
 large group cannot hide a link to another one.
 
+The number of partitions into cells follows from the number of hyperplanes, so
+that any link has the same chance to be seen at every size.  Samples of
+vectors in small groups, in large ones and in none are compared with all others;
+while too many of them lack links, more partitions are added.
+
 Links within a group of near duplicates are counted at the end, block by
 block, so that a large group needs no list of all its pairs.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +32,13 @@ from feedmart.sources.tables import load
 LINK_FROM = 0.9
 #: Neighbours a list holds; vectors that link are joined instead.
 NEIGHBOURS = 8
-CELL_SIZE, CELLS = 128, 12
+CELL_SIZE = 512
+#: Chance that two vectors just close enough to link share a cell in one of the partitions.
+CHANCE = 0.999
 #: Vectors compared at once; larger groups are cut into blocks of about this size.
 BLOCK = 1024
-AUDITED, WANTED_RECALL, ROUNDS = 256, 0.97, 4
+#: Vectors of each kind whose links are checked, the share of vectors that must have all, and the size of large groups.
+AUDITED, WANTED_RECALL, LARGE = 512, 0.97, 32
 #: Entries farther than this are no use in finding links.
 FAR = 0.3
 
@@ -213,29 +222,54 @@ def _joined(groups: DataFrame | None, pairs: DataFrame) -> DataFrame:
     return keep(components(links, "a", "b"), "vector-groups")
 
 
-def _audit(units: DataFrame, links: DataFrame) -> float:
-    """Share of the links of some vectors, found by comparing them with all, that lie within one component."""
-    sample = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).collect()  # a fixed number of vectors
-    asked = [(r.vec_id, bytes(r.unit)) for r in sample]
+def partitions_needed(bits: int) -> int:
+    """Partitions by ``bits`` hyperplanes that bring a pair at the link threshold together with the wanted chance."""
+    together = (1 - np.arccos(LINK_FROM) / np.pi) ** bits
+    return int(np.ceil(np.log(1 - CHANCE) / np.log(1 - together)))
+
+
+def _audit(units: DataFrame, groups: DataFrame) -> tuple[float, DataFrame]:
+    """The share of linked vectors that have all their links within their group, and the links that are missing.
+
+    Vectors without a group, in small and in large groups are sampled apart and weighed by how many
+    there are.  The share is the lower one of large groups and of all other vectors.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    kinds = _named(units, groups).join(sizes, "component", "left").withColumn("kind", F.expr(f"case when size is null then 0 when size <= {LARGE} then 1 else 2 end"))
+    members = dict(kinds.groupBy("kind").count().collect())
+    asked = []
+    for kind in members:
+        sample = kinds.where(F.col("kind") == kind).orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED)  # a fixed number of vectors
+        asked += [(r.vec_id, bytes(r.unit), kind) for r in sample.select("vec_id", "unit").collect()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(u) for u in batch.column("unit").to_pylist()], np.int64)
-            for size in {len(u) for _, u in asked} & set(sizes.tolist()):
+            for size in {len(u) for _, u, _ in asked} & set(sizes.tolist()):
                 part = batch.filter(pa.array(sizes == size))
-                own = [(i, u) for i, u in asked if len(u) == size]
-                ids = np.array([i for i, _ in own])
-                q = np.frombuffer(b"".join(u for _, u in own), float).reshape(len(own), -1)
+                own = [a for a in asked if len(a[1]) == size]
+                ids, kind = np.array([a[0] for a in own]), np.array([a[2] for a in own])
+                q = np.frombuffer(b"".join(a[1] for a in own), float).reshape(len(own), -1)
                 others = part.column("vec_id").to_numpy()
-                row, column = np.nonzero(_matrix(part.column("unit")) @ q.T >= LINK_FROM)
+                # Sums in another order can put a pair that is exactly on the threshold on either side of it.
+                row, column = np.nonzero(_matrix(part.column("unit")) @ q.T >= LINK_FROM + 1e-12)
                 differ = others[row] != ids[column]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[column][differ]), pa.array(others[row][differ])], names=["x", "y"])
+                row, column = row[differ], column[differ]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[column]), pa.array(others[row]), pa.array(kind[column])], names=["a", "b", "kind"])
 
-    true = units.mapInArrow(run, "x long, y long")
-    group = links.select("node", "component")
-    found = true.join(group.toDF("x", "cx"), "x", "left").join(group.toDF("y", "cy"), "y", "left")
-    total, same = found.agg(F.count("*"), F.count(F.when(F.col("cx") == F.col("cy"), 1))).first()
-    return same / total if total else 1.0
+    true = units.mapInArrow(run, "a long, b long, kind long")
+    for end in ("a", "b"):
+        true = _named(true.withColumnRenamed(end, "vec_id"), groups).withColumnsRenamed({"vec_id": end, "component": f"group_{end}"})
+    true = keep(true, "audited-links")
+    whole = true.groupBy("kind", "a").agg(F.min((F.col("group_a") == F.col("group_b")).cast("int")).alias("whole"))
+    counted = {r.kind: (r.linked, r.whole) for r in whole.groupBy("kind").agg(F.count("*").alias("linked"), F.sum("whole").alias("whole")).collect()}
+    shares = []
+    for together in ((0, 1), (2,)):
+        weighed = [(members[k] / min(members[k], AUDITED), *counted[k]) for k in together if k in counted]
+        if weighed:
+            shares.append(sum(w * all_found for w, _, all_found in weighed) / sum(w * linked for w, linked, _ in weighed))
+    missing = true.where("group_a != group_b").select("a", "b", F.lit(None).cast("double").alias("cosine"))
+    return min(shares, default=1.0), missing
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,9 +298,10 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     units = keep(rows.mapInArrow(_units, "vec_id long, unit binary").groupBy("vec_id").agg(F.min("unit").alias("unit")), "unit-vectors")
     total = units.count()
     bits = max(1, min(28, int(np.log2(max(total, 1) / CELL_SIZE + 1)) + 1))
+    count = partitions_needed(bits)
     groups = pairs = None
-    for attempt in range(ROUNDS):
-        cells = _in_cells(units, groups, bits, attempt * CELLS, CELLS)
+    for attempt in itertools.count():
+        cells = _in_cells(units, groups, bits, attempt * count, count)
         crowded = _crowded(cells)
         # Each block of a crowded cell is compared with itself first.  That joins large groups, so that
         # afterwards their blocks need only be compared with vectors outside them.
@@ -277,7 +312,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
         near = found.where("cosine is not null")
         pairs = near if pairs is None else pairs.union(near)
         if not crowded.isEmpty():
-            cells = _in_cells(units, groups, bits, attempt * CELLS, CELLS)
+            cells = _in_cells(units, groups, bits, attempt * count, count)
             found = _compared(_across(cells, _crowded(cells)), "block-pairs")
             groups, pairs = _joined(groups, found), pairs.union(found.where("cosine is not null"))
         while True:
@@ -289,7 +324,10 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
             if found.where("cosine is null").isEmpty():
                 break
             groups = _joined(groups, found)
-        if _audit(units, groups) >= WANTED_RECALL:
+        recall, missing = _audit(units, groups)
+        if not missing.isEmpty():
+            groups = _joined(groups, missing)
+        if recall >= WANTED_RECALL:
             break
 
     # All members of a group are compared in tiles of two blocks, which only return counts.

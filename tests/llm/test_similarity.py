@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from feedmart.llm import embedding_neighbours
 from feedmart.llm.components import components
 from feedmart.llm.embedding_neighbours import near_duplicate_vectors
 from feedmart.llm.ngram_join import ngram_jaccard_components
@@ -77,3 +78,15 @@ def test_links_between_large_tight_groups_are_found(spark):
     x /= np.linalg.norm(x, axis=1)[:, None]
     expected = {i: (int(n) - 1, 0) for i, n in enumerate((x @ x.T >= 0.9).sum(1))}
     assert {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()} == expected
+
+
+def test_missing_small_pairs_are_noticed_beside_a_large_group(spark, monkeypatch):
+    # One large group whose links outnumber all others, and pairs just above the threshold.
+    rng = np.random.default_rng(6)
+    one = np.linalg.qr(rng.standard_normal((300, 64, 2)))[0]
+    pairs = np.concatenate([one[:, :, 0], 0.905 * one[:, :, 0] + np.sqrt(1 - 0.905**2) * one[:, :, 1]])
+    x = np.concatenate([pairs, rng.standard_normal(64) + rng.standard_normal((300, 64)) * 0.001])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embedding_neighbours, "CELL_SIZE", 4)  # as many hyperplanes as a larger table needs
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert got == {i: (1, i % 300) if i < 600 else (299, 600) for i in range(900)}
