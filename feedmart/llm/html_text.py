@@ -5,7 +5,8 @@ expression over such trees: pages are aligned element by element, and where
 they differ an element becomes optional, a row of like elements becomes a
 repeated group, and differing text becomes a slot.  Wrappers of some pages
 merge like pages do, so each task first folds its own pages.  The wrapper then
-tells which part of a host's pages holds the article.
+tells which part of a host's pages holds the article, and which text stands on
+all of them and so belongs to none.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -52,6 +54,8 @@ ASIDE_NAMES = frozenset(
 )
 MAIN = ("article", "main")
 MAIN_NAMES = frozenset("article content entry main post story".split())
+#: Text that all pages of a host share is left out from this number of pages on; fewer could be copies of one article.
+LEAST_PAGES = 5
 
 
 @dataclass
@@ -65,6 +69,9 @@ class Element:
     #: Characters of text directly in it, and their checksum while all pages agree on it (else -1).
     size: int = 0
     text: int = 0
+    #: Checksums of the texts that stand in such an element on every page, and the number of pages.
+    common: frozenset[int] = frozenset()
+    pages: int = 1
     order: list[Element | str] = field(default_factory=list)
 
 
@@ -110,25 +117,34 @@ def parse(html: str) -> Element:
     return root
 
 
+def own_text(e: Element) -> str:
+    """The text directly in an element of a page."""
+    return " ".join(" ".join(x for x in e.order if isinstance(x, str)).split())
+
+
+def checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace")) if text else 0
+
+
 def generalise(page: Element) -> Element:
     """A page as a wrapper: like neighbours become one repeated group."""
-    text = " ".join(x for x in page.order if isinstance(x, str)).split()
-    joined = " ".join(text)
-    out = Element(page.key, size=len(joined), text=crc32(joined.encode()) if joined else 0)
+    joined = own_text(page)
+    text = checksum(joined)
+    out = Element(page.key, size=len(joined), text=text, common=frozenset([text] if joined else []))
     for child in map(generalise, page.children):
         if out.children and out.children[-1].key == child.key:
-            out.children[-1] = align(out.children[-1], child)
+            out.children[-1] = align(out.children[-1], child, True)
             out.children[-1].repeated = True
         else:
             out.children.append(child)
     return out
 
 
-def align(one: Element, other: Element) -> Element:
-    """The least general expression for two elements of the same kind."""
+def align(one: Element, other: Element, neighbours: bool = False) -> Element:
+    """The least general expression for two elements of the same kind, from the same pages if they are neighbours."""
     a, b = one.children, other.children
     if [x.key for x in a] == [x.key for x in b]:
-        children = [align(x, y) for x, y in zip(a, b, strict=True)]
+        children = [align(x, y, neighbours) for x, y in zip(a, b, strict=True)]
     else:
         # Longest common sequence of children; the others are optional, and like neighbours one group.
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
@@ -138,57 +154,94 @@ def align(one: Element, other: Element) -> Element:
         children, i, j = [], 0, 0
         while i < len(a) or j < len(b):
             if i < len(a) and j < len(b) and a[i].key == b[j].key:
-                new, i, j = align(a[i], b[j]), i + 1, j + 1
+                new, i, j = align(a[i], b[j], neighbours), i + 1, j + 1
             elif j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
-                new, i = Element(a[i].key, a[i].children, True, a[i].repeated, a[i].size, a[i].text), i + 1
+                new, i = replace(a[i], optional=True), i + 1
             else:
-                new, j = Element(b[j].key, b[j].children, True, b[j].repeated, b[j].size, b[j].text), j + 1
+                new, j = replace(b[j], optional=True), j + 1
             if children and children[-1].key == new.key:
-                new = align(children[-1], new)
+                new = align(children[-1], new, True)
                 new.repeated = True
                 children[-1] = new
             else:
                 children.append(new)
     return Element(
-        one.key, children, one.optional or other.optional, one.repeated or other.repeated, one.size + other.size, one.text if one.text == other.text else -1
+        one.key,
+        children,
+        one.optional or other.optional,
+        one.repeated or other.repeated,
+        one.size + other.size,
+        one.text if one.text == other.text else -1,
+        one.common | other.common if neighbours else one.common & other.common,
+        max(one.pages, other.pages) if neighbours else one.pages + other.pages,
     )
 
 
 def _dump(e: Element) -> list:
-    return [e.key, e.optional, e.repeated, e.size, e.text, [_dump(c) for c in e.children]]
+    return [e.key, e.optional, e.repeated, e.size, e.text, [_dump(c) for c in e.children], sorted(e.common), e.pages]
 
 
 def _load(x: list) -> Element:
-    return Element(x[0], [_load(c) for c in x[5]], x[1], x[2], x[3], x[4])
+    return Element(x[0], [_load(c) for c in x[5]], x[1], x[2], x[3], x[4], frozenset(x[6]), x[7])
 
 
 def _is_aside(e: Element) -> bool:
     return e.key.split(" ")[0] in ASIDE or bool(set(e.key.split(" ")[1:]) & ASIDE_NAMES)
 
 
-def article_key(wrapper: Element) -> str | None:
-    """The kind of element that holds a host's articles: the one with the most varying text.
+def article_path(wrapper: Element) -> tuple[str, bool]:
+    """Where a host's articles are, as the kinds of elements from the page down, and whether that is an article element.
 
-    Article and main elements come first, then elements named like one.
+    Elements that a page has once come before repeated ones, such as reader comments; then article
+    elements, main elements and those named like one; then the one with the most varying text.
+    Without any, it is the innermost element with most of the varying text.
     """
-    found: dict[str, tuple[int, int]] = {}
+    found: dict[str, tuple[bool, int, int]] = {}
+    sizes: dict[int, int] = {}
 
-    def visit(e: Element) -> int:
-        if _is_aside(e):
-            return 0
-        size = (e.size if e.text == -1 else e.size // 2) + sum(map(visit, e.children))
+    def visit(e: Element, path: str, repeated: bool) -> int:
         tag, *names = e.key.split(" ")
-        rank = 2 if tag == MAIN[0] else 1 if tag == MAIN[1] or set(names) & MAIN_NAMES else 0
+        if tag in ASIDE:
+            return 0
+        repeated = repeated or e.repeated
+        size = (e.size if e.text == -1 else e.size // 2) + sum(visit(c, f"{path}/{c.key}", repeated) for c in e.children)
+        sizes[id(e)] = size
+        rank = 2 if tag == MAIN[0] else 1 if tag == MAIN[1] or set(names) & MAIN_NAMES and not set(names) & ASIDE_NAMES else 0
         if rank and size:
-            found[e.key] = max(found.get(e.key, (0, 0)), (rank, size))
+            found[path] = max(found.get(path, (False, 0, 0)), (not repeated, rank, size))
         return size
 
-    visit(wrapper)
-    return max(found, key=found.get) if found else None
+    visit(wrapper, wrapper.key, False)
+    if found:
+        return max(found, key=found.get), True
+    at, path = wrapper, wrapper.key
+    while inner := [c for c in at.children if 2 * sizes.get(id(c), 0) > sizes[id(at)]]:
+        at = inner[0]
+        path += f"/{at.key}"
+    return path, False
+
+
+def shared_texts(wrapper: Element) -> list[str]:
+    """Places and checksums of the texts that stand on every page of a host."""
+    found: list[str] = []
 
+    def visit(e: Element, path: str) -> None:
+        if e.pages >= LEAST_PAGES and not e.optional:
+            found.extend(f"{path} {text}" for text in sorted(e.common))
+        for c in e.children:
+            visit(c, f"{path}/{c.key}")
 
-def main_text(page: Element, key: str | None) -> str:
-    """The text blocks of the page's elements of that kind, or of the whole page if it has none."""
+    visit(wrapper, wrapper.key)
+    return found
+
+
+def main_text(page: Element, article: str, is_element: bool, shared: frozenset[str] = frozenset()) -> str:
+    """The text blocks of the page's article elements, or of the whole page if it has none.
+
+    Names never remove the element at ``article`` or one around it.  Text that all pages share is
+    left out, unless the page has no other.
+    """
+    kind = article.rsplit("/", 1)[-1]
     blocks: list[str] = []
     text: list[str] = []
 
@@ -198,23 +251,29 @@ def main_text(page: Element, key: str | None) -> str:
         if block:
             blocks.append(block)
 
-    def visit(e: Element, inside: bool) -> None:
-        inside = inside or e.key == key
+    def visit(e: Element, path: str, inside: bool, left_out: frozenset[str]) -> None:
+        inside = inside or is_element and e.key == kind
+        reads = inside and not (left_out and f"{path} {checksum(own_text(e))}" in left_out)
         end()
         for x in e.order:
             if isinstance(x, str):
-                if inside:
+                if reads:
                     text.append(x)
-            elif not _is_aside(x) or inside and x.key.split(" ")[0] == "header":  # an article's own heading
-                visit(x, inside)
+                continue
+            tag, below = x.key.split(" ")[0], f"{path}/{x.key}"
+            around = tag in ("html", "body") or f"{article}/".startswith(f"{below}/")
+            if around or not _is_aside(x) or inside and tag == "header":  # an article's own heading
+                visit(x, below, inside, left_out)
             else:
                 end()
         end()
 
-    visit(page, key is None)
-    if not blocks and key is not None:
-        visit(page, True)
-    return "\n\n".join(blocks)
+    for left_out in (shared, frozenset()) if shared else (shared,):
+        for whole in (False, True) if is_element else (True,):
+            visit(page, page.key, whole, left_out)
+            if blocks:
+                return "\n\n".join(blocks)
+    return ""
 
 
 def host_name(url: Column) -> Column:
@@ -268,11 +327,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return folded.select("host", "wrapper")
 
 
+@lru_cache(256)
+def _read_layout(layout: str) -> tuple[str, bool, frozenset[str]]:
+    article, is_element, shared = json.loads(layout)
+    return article, is_element, frozenset(shared)
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "html"):
             texts = [
-                main_text(parse(html or ""), key) for html, key in zip(part.column("html").to_pylist(), part.column("article").to_pylist(), strict=True)
+                main_text(parse(html or ""), *_read_layout(layout)) for html, layout in zip(part.column("html").to_pylist(), part.column("layout").to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
@@ -280,10 +345,12 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _article_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each host's articles are, and the texts its pages share."""
     for batch in batches:
-        keys = [article_key(_load(json.loads(w))) for w in batch.column("wrapper").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(keys, pa.string())], names=["host", "article"])
+        wrappers = [_load(json.loads(w)) for w in batch.column("wrapper").to_pylist()]
+        layouts = [json.dumps([*article_path(w), shared_texts(w)]) for w in wrappers]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(layouts, pa.string())], names=["host", "layout"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -291,11 +358,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks stand in page order with an empty line between them; character references are
     decoded and white space within a block is one space.  Null and empty pages give an empty
-    text.  Pages without a readable url share one wrapper.  Other columns are ignored.
+    text.  Text that stands on every page of a host is left out if the host has at least five pages.
+    Pages without a readable url share one wrapper.  Other columns are ignored.
     """
-    articles = keep(infer_wrappers(pages).mapInArrow(_article_keys, "host string, article string"), "article-elements")
+    layouts = keep(infer_wrappers(pages).mapInArrow(_layouts, "host string, layout string"), "page-layouts")
     named = pages.select("page_id", "url", "html", host_name(F.col("url")).alias("page_host"))
-    return named.join(articles, F.col("page_host") == F.col("host"), "left").select("page_id", "url", "html", "article").mapInArrow(
+    return named.join(layouts, F.col("page_host") == F.col("host"), "left").select("page_id", "url", "html", "layout").mapInArrow(
         _extract, pages.select("page_id", "url").schema.add("text", "string").add("n_chars", "long")
     )
 

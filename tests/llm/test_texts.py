@@ -108,3 +108,15 @@ def test_page_text_without_the_rest(spark):
     rows = [(1, "http://x.org/1", page), (2, "http://x.org/2", "<p>plain</p>"), (3, None, None), (4, "bad url", "")]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "Head\n\nOne & two\n\nthree\n\na\n\nb", 2: "plain", 3: "", 4: ""}
+
+
+def test_page_text_follows_the_pages_of_a_host(spark):
+    # Made-up pages: layout names that sound like side matter, and a notice that all pages share.
+    page = (
+        "<html><body class='has-sidebar'><div class='ad'>buy {0}</div><article class='post comments-open'><h1>Head {0}</h1><p>Text {0}</p>"
+        "<div class='box'>Join our club</div><p>Read us daily</p><p>More {0}</p></article></body></html>"
+    )
+    plain = "<html><body class='has-sidebar'><div class='with-menu'><p>Only {0}</p></div></body></html>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(6)] + [(i, f"http://b.org/{i}", plain.format(i)) for i in range(6, 9)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Head {i}\n\nText {i}\n\nMore {i}" if i < 6 else f"Only {i}" for i in range(9)}
