@@ -67,10 +67,11 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         at = end
 
 
-def split_words(texts: pa.Array, fold_case: bool = True) -> Words:
+def split_words(texts: pa.Array, fold_case: bool = True, between: np.ndarray | None = None) -> Words:
     """Fingerprint every word; a null text has no words.
 
-    With ``fold_case`` the letters A-Z count as a-z.
+    With ``fold_case`` the letters A-Z count as a-z.  ``between`` marks which of the 256 byte
+    values separate words, if it isn't the ASCII white space; the line feed must be one of them.
     """
     ended = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", "\n")  # a line end closes each text
     ended = ended.cast(pa.large_binary())
@@ -80,14 +81,17 @@ def split_words(texts: pa.Array, fold_case: bool = True) -> Words:
         return Words(none.astype(_U), np.zeros(len(ended) + 1, np.int64), none, none, none.astype(np.uint8))
     data = np.frombuffer(ended.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
     text_starts = bounds - bounds[0]
-    space = (data == 32) | ((data - np.uint8(9)) < 5)
+    space = (data == 32) | ((data - np.uint8(9)) < 5) if between is None else between[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     if not space[0]:
         edges = np.insert(edges, 0, 0)
     starts, ends = edges[0::2], edges[1::2]
 
     # Prefix sums of byte values times powers; a word's sum, divided by the power at its start.
-    values = data + (((data - np.uint8(65)) < 26).view(np.uint8) << 5) if fold_case else data
+    # One more than each byte, so that no byte counts as nothing; UTF-8 has no byte 255.
+    values = data + np.uint8(1)
+    if fold_case:
+        values += ((data - np.uint8(65)) < 26).view(np.uint8) << 5
     sums = np.empty(len(data) + 1, _U)
     sums[0] = 0
     with np.errstate(over="ignore"):

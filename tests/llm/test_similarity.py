@@ -3,12 +3,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedmart.llm import embedding_neighbours
 from feedmart.llm.components import components
 from feedmart.llm.embedding_neighbours import near_duplicate_vectors
 from feedmart.llm.ngram_join import ngram_jaccard_components
+from feedmart.llm.words import split_words
 from tests.llm.helpers import BASE, ODD_TEXTS, documents, words
 
 
@@ -90,3 +92,8 @@ def test_missing_small_pairs_are_noticed_beside_a_large_group(spark, monkeypatch
     monkeypatch.setattr(embedding_neighbours, "CELL_SIZE", 4)  # as many hyperplanes as a larger table needs
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
     assert got == {i: (1, i % 300) if i < 600 else (299, 600) for i in range(900)}
+
+
+def test_zero_characters_count_in_words():
+    hashes = split_words(pa.array(["a a\0 \0a aa \0 \0\0"])).hashes
+    assert len(set(hashes.tolist())) == 6
