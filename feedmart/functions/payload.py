@@ -7,7 +7,7 @@ Its shape decides how it yields records:
   record per element;
 * ``empty``     - ``[]``, no records;
 * ``columnar``  - an object whose values are all arrays of one common length,
-  one record per index;
+  one record per index; ``{}`` holds none;
 * ``object``    - any other object, one record;
 * ``other``     - valid JSON of any other kind (scalars, arrays of scalars);
 * ``unparsable``- text that is not JSON.
@@ -39,13 +39,14 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 def parse_payload(body: Column | str) -> Column:
     """Body text as a VARIANT, null when it is not valid JSON.
 
-    The parser ignores what follows a complete value, so the body is parsed within a list
-    that goes on after it: only a body that is one value leaves the list with two entries.
+    The parser ignores what follows a complete value, so the body is parsed as the first entry
+    of a list whose second entry is the body's own hash.  Only a body that is one value leaves
+    the hash in its place, and no text can hold the hash of itself.
     """
     c = F.col(body) if isinstance(body, str) else body
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"v":'), c, F.lit("},0]")))
-    whole = F.try_variant_get(wrapped, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(wrapped, "$[0].v", "variant"))
+    proof = F.xxhash64(c)
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), proof.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "long") == proof, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_type(value: Column) -> Column:
@@ -84,9 +85,8 @@ def payload_shape(payload: Column) -> Column:
     obj = _as_object(payload)
     lengths = F.transform(_columns_of(obj), F.size)
     columnar = (
-        (F.size(obj) > 0)
-        & F.forall(_columns_of(obj), lambda a: a.isNotNull())
-        & (F.size(F.array_distinct(lengths)) == 1)
+        F.forall(_columns_of(obj), lambda a: a.isNotNull())
+        & (F.size(F.array_distinct(lengths)) <= 1)
     )
     return (
         F.when(payload.isNull(), F.lit("unparsable"))
@@ -127,7 +127,7 @@ def record_count(payload: Column, shape: Column) -> Column:
     obj = _as_object(payload)
     return (
         F.when(shape == "array", F.size(arr))
-        .when(shape == "columnar", F.size(F.get(_columns_of(obj), 0)))
+        .when(shape == "columnar", F.greatest(F.size(F.get(_columns_of(obj), 0)), F.lit(0)))
         .when(shape == "object", F.lit(1))
         .otherwise(F.lit(0))
     ).cast("long")

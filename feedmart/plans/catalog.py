@@ -3,8 +3,8 @@
 The catalog (one row per published asset, with ``kind`` and ``depends_on``)
 is small, fixed metadata; it is read on the driver to order the builds.
 Each asset is built from the stored versions of its inputs (never
-recomputed), stored as a new version and exported as CSV.  An asset whose
-build fails keeps its previous version, and assets depending on it are not
+recomputed), exported as CSV and then made current.  An asset whose
+build fails is logged and keeps its previous version, and assets depending on it are not
 rebuilt in that run.  Finished assets are recorded per run, so rerunning
 with the same ``run_id`` after a stop resumes with the failed or unfinished
 assets.
@@ -12,6 +12,7 @@ assets.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -27,11 +28,13 @@ from feedmart.plans.decode_sql import LATEST_PER_URL_SQL, records_sql
 from feedmart.plans.engagement import clean_columns, group_stats, user_stats, users_posts_enrichment
 from feedmart.plans.ingest import nested_value_sql
 from feedmart.plans.revenue import ratio_change, revenue_daily
-from feedmart.sinks.csv import write_csv
-from feedmart.sinks.store import create_marker, path_exists, read_table, store_table, table_exists
+from feedmart.sinks.publish import publish
+from feedmart.sinks.store import create_marker, path_exists, read_table, table_exists
 from feedmart.sources.tables import load
 from feedmart.workspace import new_run_root
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Asset:
@@ -142,11 +145,11 @@ def materialize_all_assets(spark: SparkSession, root: str, catalog: DataFrame, p
             failed.add(asset.name)
         elif not path_exists(spark, marker):
             try:
-                stored = store_table(asset.build(get), root, asset.name)
-                write_csv(get(asset.name), f"{root}/exports/{asset.name}.csv")
+                stored = publish(asset.build(get), root, asset.name)
                 create_marker(spark, marker)
                 counts[asset.name] = stored.num_records
             except Exception:  # the asset keeps its previous version; dependents wait
+                log.exception("asset %s was not rebuilt", asset.name)
                 failed.add(asset.name)
         if asset.name not in counts:
             counts[asset.name] = get(asset.name).count() if table_exists(spark, root, asset.name) else None
@@ -163,12 +166,14 @@ def materialize_all_assets(spark: SparkSession, root: str, catalog: DataFrame, p
 FEEDS = ("todos", "comments", "albums", "photos", "users", "posts")
 
 
-def materialize_all_assets_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "materialize_all_assets")
+def materialize_all_assets_job(spark: SparkSession, folder: str, root: str | None = None,
+                               run_id: str | None = None) -> DataFrame:
+    """Build the whole catalog in ``root``; a run that stopped goes on when started again with its ``run_id``."""
+    root = root or new_run_root(spark, "materialize_all_assets")
     feed_tables = {f: load(spark, folder, f) for f in FEEDS}
     return materialize_all_assets(
         spark, root, load(spark, folder, "feed_catalog"), load(spark, folder, "api_pages"),
-        load(spark, folder, "revenue_entries"), feed_tables,
+        load(spark, folder, "revenue_entries"), feed_tables, run_id,
     )
 
 

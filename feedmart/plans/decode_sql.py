@@ -15,15 +15,15 @@ SHAPE_SQL = """CASE
     WHEN list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')) THEN 'array'
     ELSE 'other' END
   WHEN json_type(body) = 'OBJECT' THEN CASE
-    WHEN len(json_keys(body)) > 0
-     AND list_bool_and(list_transform(json_extract(body, '$.*'), lambda x: json_type(x) = 'ARRAY'))
+    WHEN len(json_keys(body)) = 0 THEN 'columnar'
+    WHEN list_bool_and(list_transform(json_extract(body, '$.*'), lambda x: json_type(x) = 'ARRAY'))
      AND len(list_distinct(list_transform(json_extract(body, '$.*'), lambda x: json_array_length(x)))) = 1
     THEN 'columnar' ELSE 'object' END
   ELSE 'other' END"""
 
 RECORDS_SQL = """CASE shape
   WHEN 'array' THEN json_array_length(body)
-  WHEN 'columnar' THEN json_array_length(json_extract(body, '$.*')[1])
+  WHEN 'columnar' THEN coalesce(json_array_length(json_extract(body, '$.*')[1]), 0)
   WHEN 'object' THEN 1 ELSE 0 END"""
 
 

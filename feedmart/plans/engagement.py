@@ -416,9 +416,9 @@ def users_posts_enrichment(users: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def users_posts_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+def users_posts_enrichment_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish cleaned users, enriched posts, user statistics and company statistics."""
-    root = new_run_root(spark, "users_posts_enrichment")
+    root = root or new_run_root(spark, "users_posts_enrichment")
     users, posts, comments, albums, photos = _t(spark, folder, "users", "posts", "comments", "albums", "photos")
     publish(clean_columns(users), root, "cleaned_users", ["id"])
     publish(users_posts_enrichment(users, posts), root, "enriched_posts", ["post_id"])

@@ -8,7 +8,6 @@ later steps see the same text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedmart.sinks.store import read_table, store_table
 from feedmart.sources.http import fetch_bodies, fetch_responses
@@ -37,10 +36,3 @@ def land_pages(requests: DataFrame, root: str, partitions: int | None = None) ->
     """
     store_table(fetch_responses(requests, partitions=partitions), root, "landed_pages")
     return read_table(requests.sparkSession, root, "landed_pages")
-
-
-def feed_base_urls(catalog: DataFrame) -> DataFrame:
-    """``feed, base_url`` of every fetched asset of the catalog."""
-    return catalog.where(F.col("kind") == "api_fetch").select(
-        F.regexp_replace("asset", "^raw_", "").alias("feed"), F.col("url").alias("base_url")
-    )

@@ -3,8 +3,8 @@
 The raw table of a feed holds the records of the latest counting response of
 every page url; the two nightly pipelines publish two raw tables, their
 union by name and a copy of it, each as a stored table with a CSV export,
-counts and a preview.  All tables of a run are written first and committed
-together at the end, so a failed run leaves every published table as it was.
+counts and a preview.  All tables of a run and their exports are written first and
+committed together at the end, so a failed run leaves every published table as it was.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from feedmart.functions.payload import json_type, payload_records, record_field,
 from feedmart.functions.text import json_column_name
 from feedmart.functions.time import utc_hour_start, utc_instant
 from feedmart.operators.combine import union_by_name
-from feedmart.operators.profile import preview
 from feedmart.operators.responses import (
     FEED_SCHEMAS,
     counting_responses,
@@ -31,9 +30,9 @@ from feedmart.operators.responses import (
 )
 from feedmart.operators.sequence import neighbour_in_key
 from feedmart.plans.decode_sql import LATEST_PER_URL_SQL, USABLE, ingest_sql, records_sql
-from feedmart.sinks.csv import write_csv
-from feedmart.sinks.partitioned import merge_buckets, read_bucketed
-from feedmart.sinks.store import StoredTable, commit_tables, read_table, stage_table, store_table
+from feedmart.sinks.partitioned import bucketed_table, merge_buckets
+from feedmart.sinks.parts import PartedTable
+from feedmart.sinks.store import Release, StoredTable, read_table, store_table
 from feedmart.sources.tables import load
 from feedmart.workspace import new_run_root
 
@@ -45,29 +44,13 @@ def ingest_pipeline(pages: DataFrame, root: str, feeds: tuple[str, str], union_n
     Returns the run metadata of every published table plus the quarantine
     list of responses that could not be ingested.
     """
-    spark = pages.sparkSession
-    staged = {}
+    release = Release(pages.sparkSession, root)
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
-        raws = pool.map(lambda f: stage_table(decode_feed(pages, f), root, f"raw_{f}"), feeds)
-        for feed, t in zip(feeds, raws):
-            staged[f"raw_{feed}"] = t
-    raw = [spark.read.parquet(staged[f"raw_{feed}"].path) for feed in feeds]
-    staged[union_name] = stage_table(union_by_name(*raw), root, union_name)
-    staged[copy_name] = stage_table(spark.read.parquet(staged[union_name].path), root, copy_name)
-    staged["quarantine"] = stage_table(quarantine(pages.where(F.col("feed").isin(*feeds))), root,
-                                       f"{union_name}_quarantine")
-    commit_tables(spark, root, staged.values())
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        published = list(pool.map(lambda t: publish_metadata(spark, root, t), staged.values()))
-    return dict(zip(staged.keys(), published))
-
-
-def publish_metadata(spark: SparkSession, root: str, stored: StoredTable) -> StoredTable:
-    """CSV export and 5-row preview of a committed table."""
-    table = read_table(spark, root, stored.name)
-    write_csv(table, f"{root}/exports/{stored.name}.csv")
-    stored.preview = [r.asDict(recursive=True) for r in preview(table).collect()]
-    return stored
+        list(pool.map(lambda f: release.add(decode_feed(pages, f), f"raw_{f}"), feeds))
+    release.add(union_by_name(*[release.read(f"raw_{f}") for f in feeds]), union_name)
+    release.add(release.read(union_name), copy_name)
+    release.add(quarantine(pages.where(F.col("feed").isin(*feeds))), f"{union_name}_quarantine")
+    return release.publish()
 
 
 TODOS_COMMENTS_INGEST_SQL = ingest_sql(
@@ -111,14 +94,14 @@ SELECT user_id, name, email, valid_from, lead(valid_from) OVER (PARTITION BY use
        lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) IS NULL AS is_current FROM v"""
 
 
-def todos_comments_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "todos_comments_ingest")
+def todos_comments_ingest_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "todos_comments_ingest")
     ingest_pipeline(load(spark, folder, "api_pages"), root, ("todos", "comments"), "merged_data", "final_analytics")
     return read_table(spark, root, "final_analytics")
 
 
-def albums_photos_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "albums_photos_ingest")
+def albums_photos_ingest_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "albums_photos_ingest")
     ingest_pipeline(load(spark, folder, "api_pages"), root, ("albums", "photos"), "enriched_albums", "album_stats")
     return read_table(spark, root, "album_stats")
 
@@ -137,8 +120,8 @@ def json_to_rows(pages: DataFrame, feed: str = "photos") -> tuple[DataFrame, Dat
     return records, rejected
 
 
-def json_to_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "json_to_rows")
+def json_to_rows_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "json_to_rows")
     records, rejected = json_to_rows(load(spark, folder, "api_pages"))
     store_table(rejected, root, "photos_rejected")
     return records
@@ -308,17 +291,6 @@ def current_records(records: DataFrame) -> DataFrame:
     return latest.select(*CURRENT_COLUMNS)
 
 
-def merge_current(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` records into the stored current records by (feed, id).
-
-    A batch row replaces the stored one when its response is later
-    (fetched_at, then page_id); new keys are inserted.  Merging the same
-    batch twice gives the same table.
-    """
-    both = stored.withColumn("pos", F.lit(-1)).unionByName(batch.select(*CURRENT_COLUMNS, "pos"))
-    return current_records(both)
-
-
 CUTOFF = "2026-11-01 00:00:00"
 
 
@@ -330,7 +302,6 @@ CURRENT_SCHEMA = T.StructType(
         T.StructField("title", T.StringType()),
         T.StructField("pos", T.IntegerType()),
         T.StructField("feed", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
@@ -340,6 +311,11 @@ def _merge_rows(old: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(old.unionByName(batch), ["feed", "id"], ["fetched_at", "page_id", "pos"])
 
 
+def _current_table(spark: SparkSession, path: str) -> PartedTable:
+    root, name = path.rsplit("/", 1)
+    return bucketed_table(spark, root, name, CURRENT_SCHEMA, ["feed"])
+
+
 def merge_current_records(records: DataFrame, path: str, n_buckets: int = 16) -> None:
     """Upsert decoded records into the current-records table at ``path``.
 
@@ -349,17 +325,17 @@ def merge_current_records(records: DataFrame, path: str, n_buckets: int = 16) ->
     records touch, and merging the same records again changes nothing.
     """
     batch = records.select("id", "page_id", "fetched_at", "title", "pos", "feed")
-    merge_buckets(batch, path, CURRENT_SCHEMA, ["feed", "id"], ["feed"], _merge_rows, n_buckets)
+    merge_buckets(_current_table(records.sparkSession, path), batch, ["feed", "id"], _merge_rows, n_buckets)
 
 
 def read_current_records(spark: SparkSession, path: str) -> DataFrame:
     """The current-records table: one row per (feed, id)."""
-    return read_bucketed(spark, path, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+    return _current_table(spark, path).read().select(*CURRENT_COLUMNS)
 
 
-def current_records_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "current_records_merge")
-    path = f"{root}/current_records"
+def current_records_merge_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Build the current-records table from earlier responses and merge the later ones into it."""
+    path = f"{root or new_run_root(spark, 'current_records_merge')}/current_records"
     pages = load(spark, folder, "api_pages")
     before = F.col("fetched_at") < utc_instant(CUTOFF)
     merge_current_records(feed_records(pages.where(before)), path)
@@ -415,8 +391,8 @@ def users_history(pages: DataFrame) -> DataFrame:
     )
 
 
-def users_history_versions_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "users_history_versions")
+def users_history_versions_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "users_history_versions")
     store_table(users_history(load(spark, folder, "api_pages")), root, "users_history")
     return read_table(spark, root, "users_history")
 

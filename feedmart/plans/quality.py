@@ -70,8 +70,8 @@ def validation_report(photos: DataFrame, catalog: DataFrame) -> DataFrame:
     return run_checks(photos, checks)
 
 
-def validation_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "validation_report")
+def validation_report_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "validation_report")
     report = validation_report(load(spark, folder, "photos"), load(spark, folder, "feed_catalog"))
     store_table(report, root, "photos_validation")
     stored = read_table(spark, root, "photos_validation")
@@ -112,8 +112,8 @@ def raw_feeds_validation(spark: SparkSession, folder: str, catalog: DataFrame) -
     return out
 
 
-def raw_feeds_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "raw_feeds_validation")
+def raw_feeds_validation_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "raw_feeds_validation")
     report = raw_feeds_validation(spark, folder, load(spark, folder, "feed_catalog"))
     store_table(report, root, "raw_feeds_validation")
     stored = read_table(spark, root, "raw_feeds_validation")

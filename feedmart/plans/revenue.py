@@ -27,8 +27,8 @@ def dedup_ledger(entries: DataFrame) -> DataFrame:
     return entries.dropDuplicates(["entry_id"])
 
 
-def revenue_dedup_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "revenue_dedup_ledger")
+def revenue_dedup_ledger_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "revenue_dedup_ledger")
     store_table(dedup_ledger(load(spark, folder, "revenue_entries")), root, "revenue_ledger")
     return read_table(spark, root, "revenue_ledger")
 
@@ -84,14 +84,8 @@ def ratio_change(df: DataFrame, value: str, order_by: str, keys: tuple[str, ...]
     )
 
 
-def revenue_alert(entries: DataFrame) -> DataFrame:
-    """Daily revenue with a ratio-change alert against the previous day."""
-    daily = revenue_daily(entries).select("dt", "amount")
-    return ratio_change(daily, "amount", "dt")
-
-
-def revenue_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "revenue_alert_job")
+def revenue_alert_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "revenue_alert_job")
     publish(revenue_daily(load(spark, folder, "revenue_entries")).select("dt", "amount"), root, "revenue", ["dt"])
     alerts = ratio_change(read_table(spark, root, "revenue"), "amount", "dt")
     publish(alerts, root, "revenue__ratio_change", ["dt"])

@@ -1,31 +1,23 @@
 """Keyed tables stored in hash buckets, merged by replacing only the buckets a batch touches.
 
 A current-state table (one row per key) that receives frequent small
-batches should not be rewritten whole for each batch.  Rows are stored
-partitioned by a bucket of their key (plus any leading partition columns),
-and a merge:
-
-1. finds the buckets the batch touches (at most ``n_buckets`` per leading
-   partition value, a bounded set that is broadcast to prune the read);
-2. reads only those buckets, merges them with the batch and checkpoints the
-   result into the shared folder (Spark will not overwrite files it is
-   still reading);
-3. writes the merged rows with dynamic partition overwrite, which replaces
-   exactly the touched bucket folders at job commit.
-
-A merge that fails before its commit leaves the table as it was; the cost of
-a merge grows with the touched buckets, not with the table.
+batches should not be rewritten whole for each batch.  Rows are stored by a
+bucket of their key, below any leading columns, and a merge reads and
+rewrites only the buckets that its batch touches.  The rewritten buckets
+become current together in one commit, so a merge that fails leaves the table
+as it was, and the cost of a merge grows with the touched buckets, not with
+the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.sinks.store import path_exists
+from feedmart.sinks.parts import PartedTable
 
 BUCKET = "bucket"
 
@@ -35,37 +27,21 @@ def key_bucket(keys: list[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
 
 
-def read_bucketed(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read a bucketed table with its stored schema (partition columns included)."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def bucketed_table(spark: SparkSession, root: str, name: str, schema: T.StructType, lead: list[str]) -> PartedTable:
+    """The table ``name`` under ``root`` with the columns of ``schema``, stored by ``lead`` and bucket."""
+    by = T.StructType([*[schema[c] for c in lead], T.StructField(BUCKET, T.IntegerType())])
+    return PartedTable(spark, root, name, T.StructType([f for f in schema.fields if f.name not in lead]), by)
 
 
-def merge_buckets(batch: DataFrame, path: str, schema: T.StructType, keys: list[str], lead: list[str],
+def merge_buckets(table: PartedTable, batch: DataFrame, keys: list[str],
                   merge: Callable[[DataFrame, DataFrame], DataFrame], n_buckets: int = 64) -> None:
-    """Merge ``batch`` into the bucketed table at ``path``.
-
-    ``schema`` lists the stored columns (the bucket column last); ``lead``
-    are partition columns before the bucket; ``merge(old_rows, batch)``
-    returns the new content of the touched buckets without the bucket
-    column.
-    """
-    spark = batch.sparkSession
-    columns = [f.name for f in schema.fields if f.name != BUCKET]
-    parts = [*lead, BUCKET]
-    if path_exists(spark, path):
-        touched = batch.select(*[F.col(c) for c in lead], key_bucket(keys, n_buckets).alias(BUCKET)).distinct()
-        current = read_bucketed(spark, path, schema)
-        # At most n_buckets rows per leading value: a bounded broadcast.
-        old = current.join(F.broadcast(touched), parts, "left_semi").select(*columns)
-        merged = merge(old, batch.select(*columns))
-    else:
-        merged = merge(batch.select(*columns).limit(0), batch.select(*columns))
-    staged = merged.withColumn(BUCKET, key_bucket(keys, n_buckets)).select(*[f.name for f in schema.fields])
-    staged = staged.checkpoint(eager=True)
-    (
-        staged.repartition(*[F.col(c) for c in parts])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    """Merge ``batch`` into ``table``; ``merge(old_rows, batch)`` returns the new rows of the touched buckets."""
+    rows = batch.withColumn(BUCKET, key_bucket(keys, n_buckets))
+    part = F.to_json(F.array(*[F.col(c).cast("string") for c in table.keys]))
+    touched = [r.part for r in rows.select(part.alias("part")).distinct().collect()]  # at most n_buckets for each leading value
+    if not touched:
+        return
+    columns = batch.columns
+    old = table.read(part.isin(touched)).select(*columns)
+    merged = merge(old, batch).withColumn(BUCKET, key_bucket(keys, n_buckets)).checkpoint()
+    table.replace(merged, merged.groupBy(*table.keys).agg(F.count(F.lit(1)).alias("n_rows")))

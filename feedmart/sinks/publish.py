@@ -6,23 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedmart.operators.profile import preview
-from feedmart.sinks.csv import write_csv
-from feedmart.sinks.store import StoredTable, read_table, store_table
+from feedmart.sinks.store import Release, StoredTable
 
 
 def publish(df: DataFrame, root: str, name: str, order_by: Sequence[str] | None = None,
             export: bool = True) -> StoredTable:
-    """Store ``df`` as table ``name``, export it as CSV and report its metadata.
+    """Publish ``df`` as table ``name`` with its CSV export, and report its metadata.
 
-    The export is written from the stored version, not from a recomputation
-    of ``df``, so the table and its CSV always hold the same rows and an
-    upstream fetch is never repeated.  The preview is the first five rows in
-    ``order_by`` order.
+    The table becomes current once the export is complete.
     """
-    stored = store_table(df, root, name)
-    table = read_table(df.sparkSession, root, name)
-    if export:
-        write_csv(table, f"{root}/exports/{name}.csv")
-    stored.preview = [r.asDict(recursive=True) for r in preview(table, order_by).collect()]
+    release = Release(df.sparkSession, root)
+    stored = release.add(df, name, order_by, export)
+    release.publish()
     return stored

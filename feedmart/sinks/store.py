@@ -1,28 +1,32 @@
-"""Named tables with full-replacement refresh.
+"""Named tables with full-replacement refresh, published together.
 
-A table ``name`` under ``root`` is a folder of immutable versions::
+A folder of tables holds immutable versions and a log of commits::
 
-    root/name/v-<time>-<id>/        Parquet files of one version
-    root/name/_commits/v-<time>-<id> empty marker, created after the write
+    root/<name>/v-<time>-<id>/           Parquet files of one version
+    root/exports/<name>/v-<time>-<id>/   the same rows as CSV
+    root/_commits/c-<time>-<id>          which tables got which new versions
 
-A refresh writes a new version and only then creates its commit marker, so a
-refresh that fails part-way leaves the previous version as the current one
-and readers never see partial data.  Creating a marker is a single-file
-create, which is atomic on HDFS, object stores and local disks alike.  Old
-versions are kept (a reader may still be scanning them); retention is a
-separate clean-up concern.  File operations go through Hadoop's FileSystem,
-so the same code works on any storage Spark can write to.
+Nothing of a run can be read before its commit, one small file written last.  It names the new
+versions of all tables of the run, so they become current at the same moment, and a run that
+stops anywhere before leaves every table as it was.  Old versions are kept (a reader may still
+be scanning them); retention is a separate clean-up concern.  File operations go through
+Hadoop's FileSystem, so the same code works on any storage Spark can write to.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.operators.profile import preview
+from feedmart.sinks.csv import write_csv
+
 COMMITS = "_commits"
 
 
@@ -32,29 +36,64 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _new_version() -> str:
-    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _stamp(kind: str) -> str:
+    return f"{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Latest committed version of a table, or None if it was never stored."""
-    fs, commits = _fs_path(spark, f"{root}/{name}/{COMMITS}")
+def _commit_names(spark: SparkSession, root: str) -> list[str]:
+    """Finished commits, newest first."""
+    fs, commits = _fs_path(spark, f"{root}/{COMMITS}")
     if not fs.exists(commits):
-        return None
+        return []
     names = [s.getPath().getName() for s in fs.listStatus(commits)]
-    return max(names) if names else None
+    return sorted((n for n in names if n.startswith("c-")), reverse=True)
+
+
+def _read_commit(spark: SparkSession, root: str, commit: str) -> dict[str, str]:
+    fs, path = _fs_path(spark, f"{root}/{COMMITS}/{commit}")
+    stream = fs.open(path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Latest committed version of a table, or None if it was never stored."""
+    for commit in _commit_names(spark, root):
+        versions = _read_commit(spark, root, commit)
+        if name in versions:
+            return versions[name]
+    return None
+
+
+def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Current versions of all tables as of one moment, for reading several tables of the same run."""
+    versions: dict[str, str] = {}
+    for commit in _commit_names(spark, root):
+        versions = _read_commit(spark, root, commit) | versions
+    return versions
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return current_version(spark, root, name) is not None
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the current version of a stored table by name, without recomputing it."""
+def _known_version(spark: SparkSession, root: str, name: str) -> str:
     version = current_version(spark, root, name)
     if version is None:
         raise FileNotFoundError(f"table {name!r} has not been stored under {root}")
-    return spark.read.parquet(f"{root}/{name}/{version}")
+    return version
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the current version of a stored table by name, without recomputing it."""
+    return spark.read.parquet(f"{root}/{name}/{_known_version(spark, root, name)}")
+
+
+def export_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder with the CSV export of a table's current version."""
+    return f"{root}/exports/{name}/{_known_version(spark, root, name)}"
 
 
 @dataclass
@@ -66,6 +105,16 @@ class StoredTable:
     num_records: int
     num_columns: int
     preview: list = field(default_factory=list)
+    commit: str | None = None
+
+    @property
+    def version(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
+
+def new_version_path(root: str, name: str) -> str:
+    """Where a new, not yet visible version of a table may be written."""
+    return f"{root}/{name}/{_stamp('v')}"
 
 
 def stage_table(df: DataFrame, root: str, name: str) -> StoredTable:
@@ -75,20 +124,32 @@ def stage_table(df: DataFrame, root: str, name: str) -> StoredTable:
     """
     if not df.columns:
         raise ValueError("a stored table needs at least one column; give the empty table a schema")
-    version = _new_version()
-    path = f"{root}/{name}/{version}"
-    obs = Observation(f"store_{name}_{version}".replace("-", "_"))
+    path = new_version_path(root, name)
+    obs = Observation(f"store_{name}_{uuid.uuid4().hex}".replace("-", "_"))
     df.observe(obs, F.count(F.lit(1)).alias("num_records")).write.mode("errorifexists").parquet(path)
-    num_records = int(obs.get["num_records"])
-    return StoredTable(name=name, path=path, num_records=num_records, num_columns=len(df.columns))
+    return StoredTable(name=name, path=path, num_records=int(obs.get["num_records"]), num_columns=len(df.columns))
 
 
-def commit_tables(spark: SparkSession, root: str, staged) -> None:
-    """Make staged versions current: one marker file per table, created after all writes."""
+def commit_tables(spark: SparkSession, root: str, staged: Iterable[StoredTable]) -> str:
+    """Make staged versions current, all at the same moment.
+
+    The commit is written under a temporary name and then renamed, so that a
+    reader never finds half of it.
+    """
+    staged = list(staged)
+    text = json.dumps({t.name: t.version for t in staged}, sort_keys=True)
+    commit = _stamp("c")
+    fs, draft = _fs_path(spark, f"{root}/{COMMITS}/.draft-{commit}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(draft, _fs_path(spark, f"{root}/{COMMITS}/{commit}")[1]):
+        raise OSError(f"cannot commit {', '.join(t.name for t in staged)} under {root}")
     for t in staged:
-        version = t.path.rsplit("/", 1)[-1]
-        fs, marker = _fs_path(spark, f"{root}/{t.name}/{COMMITS}/{version}")
-        fs.create(marker, False).close()
+        t.commit = commit
+    return commit
 
 
 def store_table(df: DataFrame, root: str, name: str) -> StoredTable:
@@ -98,20 +159,58 @@ def store_table(df: DataFrame, root: str, name: str) -> StoredTable:
     return stored
 
 
-def drop_versions(spark: SparkSession, root: str, name: str, versions) -> None:
-    """Delete superseded versions of a table that the caller itself created.
+class Release:
+    """Tables of one run, with exports and previews, that become current together.
+
+    :meth:`add` writes a table and everything that belongs to it; :meth:`read` gives later steps
+    of the run what it wrote, and current tables for all other names; :meth:`publish` makes all
+    of them current.  A run that fails before that changes nothing that readers see.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.tables: dict[str, StoredTable] = {}
+
+    def add(self, df: DataFrame, name: str, order_by: Sequence[str] | None = None, export: bool = True) -> StoredTable:
+        """Write ``df`` as table ``name``, export it as CSV and take its first five rows in ``order_by`` order.
+
+        The export and the preview are read from the written version, so an
+        upstream fetch is never repeated.
+        """
+        stored = stage_table(df, self.root, name)
+        return self.include(stored, order_by, export)
+
+    def include(self, stored: StoredTable, order_by: Sequence[str] | None = None, export: bool = True) -> StoredTable:
+        """Take up a version that is already written."""
+        table = self.spark.read.parquet(stored.path)
+        if export:
+            write_csv(table, f"{self.root}/exports/{stored.name}/{stored.version}")
+        stored.preview = [r.asDict(recursive=True) for r in preview(table, order_by).collect()]
+        self.tables[stored.name] = stored
+        return stored
+
+    def read(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.spark.read.parquet(self.tables[name].path)
+        return read_table(self.spark, self.root, name)
+
+    def publish(self) -> dict[str, StoredTable]:
+        commit_tables(self.spark, self.root, self.tables.values())
+        return self.tables
+
+
+def drop_versions(spark: SparkSession, root: str, superseded: Iterable[StoredTable]) -> None:
+    """Delete superseded versions of a table that the caller itself stored, one commit each.
 
-    The commit marker goes first, so no reader can pick a version whose
-    files are being removed.  Never pass the current version.
+    The commit goes first, so no reader can pick a version whose files are
+    being removed.  A current version is left alone.
     """
-    current = current_version(spark, root, name)
-    for path in versions:
-        version = path.rsplit("/", 1)[-1]
-        if version == current:
+    for t in superseded:
+        if t.version == current_version(spark, root, t.name):
             continue
-        fs, marker = _fs_path(spark, f"{root}/{name}/{COMMITS}/{version}")
-        fs.delete(marker, False)
-        fs.delete(_fs_path(spark, path)[1], True)
+        fs, commit = _fs_path(spark, f"{root}/{COMMITS}/{t.commit}")
+        fs.delete(commit, False)
+        fs.delete(_fs_path(spark, t.path)[1], True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

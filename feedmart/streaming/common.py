@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedmart.sinks.store import drop_versions, read_table, store_table, table_exists
+from feedmart.sinks.store import StoredTable, drop_versions, read_table, store_table, table_exists
 
 
 #: Files that one micro-batch takes, so that its cost is spread over many tasks.
@@ -36,14 +36,14 @@ class VersionTrail:
 
     def __init__(self, keep: int = 2):
         self.keep = keep
-        self.written: dict[str, list[str]] = {}
+        self.written: dict[str, list[StoredTable]] = {}
 
-    def add(self, spark: SparkSession, root: str, stored) -> None:
+    def add(self, spark: SparkSession, root: str, stored: StoredTable) -> None:
         trail = self.written.setdefault(stored.name, [])
-        trail.append(stored.path)
+        trail.append(stored)
         if len(trail) > self.keep:
             old, self.written[stored.name] = trail[: -self.keep], trail[-self.keep:]
-            drop_versions(spark, root, stored.name, old)
+            drop_versions(spark, root, old)
 
 
 def upsert(root: str, name: str, keys: list[str], trail: VersionTrail | None = None) -> Callable[[DataFrame, int], None]:

@@ -65,8 +65,8 @@ def run_page_ingest(spark: SparkSession, source: str, root: str, files_per_batch
     return read_current_records(spark, f"{root}/current_records")
 
 
-def streaming_page_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "streaming_page_ingest")
+def streaming_page_ingest_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "streaming_page_ingest")
     return run_page_ingest(spark, table_glob(folder, "api_pages"), root)
 
 
@@ -91,6 +91,6 @@ def run_hourly_monitor(spark: SparkSession, source: str, root: str, files_per_ba
     return parts.groupBy("feed", "window_start").agg(F.sum("n_responses").alias("n_responses"), F.sum("n_records").alias("n_records"))
 
 
-def feed_records_hourly_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "feed_records_hourly_stream")
+def feed_records_hourly_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "feed_records_hourly_stream")
     return run_hourly_monitor(spark, table_glob(folder, "api_pages"), root)

@@ -49,6 +49,6 @@ def run_revenue_stream(spark: SparkSession, source: str, root: str, files_per_ba
     return read_table(spark, root, "revenue_daily_stream")
 
 
-def revenue_stream_daily_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_root(spark, "revenue_stream_daily")
+def revenue_stream_daily_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_root(spark, "revenue_stream_daily")
     return run_revenue_stream(spark, table_glob(folder, "revenue_entries"), root)

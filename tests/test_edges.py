@@ -13,10 +13,10 @@ from feedmart.plans.marts import sql_transform
 from feedmart.sinks.store import read_table
 
 
-def test_sql_text_with_braces_and_quotes_is_literal(spark):
+def test_sql_text_with_braces_and_quotes_is_literal(spark, root):
     todos = spark.createDataFrame([(1, True)], "id long, completed boolean")
     out = sql_transform(spark, """SELECT '{"a": {1}}' AS j, 'it''s' AS q, count(*) AS n FROM todos WHERE completed""",
-                        {"todos": todos})
+                        {"todos": todos}, root, "literal")
     row = out.collect()[0]
     assert (row.j, row.q, row.n) == ('{"a": {1}}', "it's", 1)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.time import utc_instant
 from feedmart.plans.catalog import build_order, catalog_assets, materialize_all_assets
 from feedmart.plans.fetch import http_json_scan
-from feedmart.plans.ingest import CUTOFF, current_records, feed_records, merge_current, users_history
+from feedmart.plans.ingest import CUTOFF, current_records, feed_records, merge_current_records, read_current_records, users_history
 from feedmart.plans.landing import downstream_of
 from feedmart.sinks.store import read_table, store_table
 from feedmart.sources.tables import load
@@ -24,15 +24,15 @@ def _pages(spark, rows):
     ).withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
 
 
-def test_merge_equals_full_recompute_and_is_idempotent(spark, sf001):
+def test_merge_equals_full_recompute_and_is_idempotent(spark, sf001, root):
     pages = load(spark, sf001, "api_pages")
     before = F.col("fetched_at") < utc_instant(CUTOFF)
-    stored = current_records(feed_records(pages.where(before)))
-    batch = feed_records(pages.where(~before))
-    once = merge_current(stored, batch)
-    twice = merge_current(once, batch)
-    full = current_records(feed_records(pages))
-    assert sorted(once.collect()) == sorted(full.collect()) == sorted(twice.collect())
+    path = f"{root}/current_records"
+    merge_current_records(feed_records(pages.where(before)), path)
+    full = sorted(current_records(feed_records(pages)).collect())
+    for _ in range(2):
+        merge_current_records(feed_records(pages.where(~before)), path)
+        assert sorted(read_current_records(spark, path).collect()) == full
 
 
 def test_users_history_versions(spark):
@@ -171,8 +171,6 @@ def test_neighbour_in_key_matches_plain_window(spark, direction):
 def test_bucketed_merge_rewrites_only_touched_buckets(spark, root):
     import datetime as dt
 
-    from feedmart.plans.ingest import merge_current_records, read_current_records
-
     def records(rows):
         return spark.createDataFrame(rows, "feed string, id long, page_id long, fetched_at timestamp, pos int, title string")
 
@@ -180,17 +178,13 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, root):
     path = f"{root}/current"
     merge_current_records(records([("todos", i, 1, t0, i, f"t{i}") for i in range(40)]), path, n_buckets=8)
 
-    def files():
-        out = {}
-        for d, _, names in os.walk(path):
-            if "bucket=" in d:
-                out[os.path.relpath(d, path)] = sorted(n for n in names if n.endswith(".parquet"))
-        return out
+    def versions():
+        return {r.bucket: r.version for r in read_table(spark, root, "current_parts").collect()}
 
-    before = files()
+    before = versions()
     update = records([("todos", 7, 2, t0 + dt.timedelta(hours=1), 0, "new")])
     merge_current_records(update, path, n_buckets=8)
-    after = files()
+    after = versions()
     changed = [k for k in before if before[k] != after.get(k)]
     assert len(changed) == 1
     merge_current_records(update, path, n_buckets=8)

@@ -121,7 +121,7 @@ def test_version_trail_keeps_two_newest_of_its_own(spark, root):
     trail = VersionTrail()
     for n in range(2, 7):
         trail.add(spark, root, store_table(spark.range(n), root, "t"))
-    versions = set(os.listdir(f"{root}/t")) - before - {"_commits"}
+    versions = set(os.listdir(f"{root}/t")) - before
     assert len(versions) == 2
     assert before <= set(os.listdir(f"{root}/t"))
     assert read_table(spark, root, "t").count() == 6
