@@ -290,3 +290,37 @@ def revenue_anomalies(daily: DataFrame, k: float = 4.0) -> DataFrame:
 
 def revenue_anomaly_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_anomalies(revenue_daily(load(spark, folder, "revenue_entries")).select("dt", "amount"))
+
+
+# --- retention of paying users --------------------------------------------------------------
+
+def payer_retention(entries: DataFrame) -> DataFrame:
+    """How many users of each weekly cohort pay again in the weeks after their first payment.
+
+    A user belongs to the week (from Monday, UTC) of the first payment.  Every cohort has a row
+    for each week up to the latest one with payments, with 0 where nobody of it paid.  Payments
+    are reduced to one row per user and week before they meet the cohorts.
+    """
+    weeks = entries.where("amount > 0").select("user_id", F.trunc(utc_date("booked_at"), "week").alias("week")).distinct()
+    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    week_no = F.floor(F.datediff("week", "cohort_week") / 7).cast("int")
+    paid = weeks.join(cohorts, "user_id").groupBy("cohort_week", week_no.alias("week_no")).agg(F.count(F.lit(1)).alias("n"))
+    latest = weeks.agg(F.max("week")).scalar()
+    weeks_left = F.floor(F.datediff(latest, F.col("cohort_week")) / 7).cast("int")
+    grid = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("users")).withColumn("week_no", F.explode(F.sequence(F.lit(0), weeks_left)))
+    n = F.coalesce("n", F.lit(0))
+    return grid.join(paid, ["cohort_week", "week_no"], "left").select("cohort_week", "week_no", n.alias("n_payers"), F.round(n / F.col("users"), 6).alias("retention"))
+
+
+def payer_retention_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return payer_retention(load(spark, folder, "revenue_entries"))
+
+
+PAYER_RETENTION_COHORTS_SQL = """
+WITH p AS (SELECT DISTINCT user_id, date_trunc('week', booked_at AT TIME ZONE 'UTC')::DATE AS week FROM revenue_entries WHERE amount > 0),
+c AS (SELECT user_id, min(week) AS cohort_week FROM p GROUP BY user_id),
+g AS (SELECT cohort_week, count(*) AS users, unnest(range(0, (SELECT max(week) FROM p) - cohort_week + 1, 7)) // 7 AS week_no FROM c GROUP BY cohort_week)
+SELECT g.cohort_week, g.week_no::INTEGER AS week_no, count(p.user_id) AS n_payers, round(count(p.user_id) / any_value(g.users), 6) AS retention
+FROM g LEFT JOIN c ON c.cohort_week = g.cohort_week LEFT JOIN p ON p.user_id = c.user_id AND p.week = g.cohort_week + (7 * g.week_no)::INTEGER
+GROUP BY g.cohort_week, g.week_no
+"""

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import normalized_email
+from feedmart.functions.time import utc_date
+from feedmart.sinks.store import commit_tables, read_table, stage_replacing
 from feedmart.sources.tables import load
+from feedmart.workspace import new_run_root
 
 
 def approx_distinct_commenters_per_post(comments: DataFrame, lg_entries: int = 14) -> DataFrame:
@@ -71,3 +74,37 @@ def approx_top_albums(photos: DataFrame, share: float = 0.01) -> DataFrame:
 
 def approx_top_albums_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_albums(load(spark, folder, "photos"))
+
+
+# --- distinct payers of weeks and months from stored days -----------------------------------
+
+#: Hashes that a day's summary may keep (2 to this power): exact up to there, 0.4 % standard error beyond.
+PAYER_ENTRIES = 16
+
+
+def store_daily_payers(entries: DataFrame, root: str) -> None:
+    """Store one mergeable summary of its paying users for every booking day in ``entries``.
+
+    ``entries`` must hold all entries of its days.  Days that were stored before are replaced,
+    all others stay.
+    """
+    payer = F.when(F.col("amount") > 0, F.col("user_id"))
+    daily = entries.groupBy(utc_date("booked_at").alias("dt")).agg(F.theta_sketch_agg(payer, PAYER_ENTRIES).alias("payers"))
+    commit_tables(entries.sparkSession, root, [stage_replacing(daily, root, "daily_payers", ["dt"])])
+
+
+def period_payers(daily: DataFrame) -> DataFrame:
+    """Estimated distinct payers of every week (from Monday) and calendar month, merged from daily summaries."""
+    starts = F.explode(F.create_map(F.lit("week"), F.trunc("dt", "week"), F.lit("month"), F.trunc("dt", "month")))
+    return (
+        daily.select("payers", starts.alias("period", "period_start"))
+        .groupBy("period", "period_start")
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("payers", PAYER_ENTRIES)).cast("double").alias("n_payers_est"))
+    )
+
+
+def revenue_rollup_sketches_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Summarise the payers of every day, then estimate weeks and months from the summaries alone."""
+    root = root or new_run_root(spark, "revenue_rollup_sketches")
+    store_daily_payers(load(spark, folder, "revenue_entries"), root)
+    return period_payers(read_table(spark, root, "daily_payers"))

@@ -223,3 +223,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (fails if it already exists)."""
     fs, p = _fs_path(spark, path)
     fs.create(p, False).close()
+
+
+def stage_replacing(df: DataFrame, root: str, name: str, keys: Sequence[str]) -> StoredTable:
+    """A new, not yet visible version of a small table: ``df``, and earlier rows whose ``keys`` aren't in it."""
+    spark = df.sparkSession
+    if table_exists(spark, root, name):
+        old, new = read_table(spark, root, name).alias("old"), df.select(*keys).distinct().alias("new")
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+        df = old.join(new, same, "left_anti").unionByName(df)
+    return stage_table(df.coalesce(1), root, name)
