@@ -1,10 +1,12 @@
 """Finding benchmark passages in training documents with a positional inverted index.
 
-The index holds postings (document, position) of benchmark terms.  A phrase is
-looked up from its rarest term: each posting, moved back by the term's offset
-in the phrase, is a place where the phrase may start, and the phrase is present
-where all its terms stand at their offsets.  Only DataFrame functions are used,
-so all work stays in the JVM.
+The index holds postings (text, position) of benchmark terms.  A phrase is looked up from its
+rarest term: each posting, moved back by the term's offset in the phrase, is a place where the
+phrase may start.  That list is intersected with the postings of the next rarest term, which
+leaves few texts beyond those that really hold a phrase.  Only for these are the postings of all
+other terms looked up, and the phrase is present where every term stands at its offset.  Equal
+texts share their postings, so copies are looked up once.  Only DataFrame functions are used, so
+all work stays in the JVM.
 """
 
 from __future__ import annotations
@@ -42,6 +44,27 @@ def phrases(items: DataFrame, size: int) -> DataFrame:
     )
 
 
+TEXT = ["text_a", "text_b"]
+
+
+def _with_words(docs: DataFrame) -> DataFrame:
+    """Documents with their words; two independent hashes stand for the whole text."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), "text").alias("text_b"), index_words(F.col("text")).alias("words"))
+
+
+def _within(places: DataFrame, postings: DataFrame, width: int, slack: int) -> DataFrame:
+    """Join ``places`` (text, start, n, term) with the postings of their term within ``slack`` words of the place.
+
+    Positions are cut into stretches as long as the longest span, so that a text with many
+    postings of a term is no single join key.
+    """
+    first, last = F.col("start") - slack, F.col("start") + F.col("n") + slack - 1
+    stretches = F.array_distinct(F.array(F.floor(first / width), F.floor(last / width)))
+    wanted = places.withColumn("first", first).withColumn("last", last).withColumn("stretch", F.explode(stretches))
+    found = postings.withColumn("stretch", F.floor(F.col("position") / width))
+    return wanted.join(found, [*TEXT, "term", "stretch"]).where(F.col("position").between(F.col("first"), F.col("last"))).drop("first", "last", "stretch")
+
+
 def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slack: int = SLACK_WORDS) -> DataFrame:
     """Report where documents repeat ``size`` or more words in a row of an item.
 
@@ -50,83 +73,58 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, sl
     strings, comma-joined and hashed), ``contaminated`` (any word hit) and ``n_near_items`` (items
     with a phrase whose words all stand, in any order, within ``slack`` words of its place).
     Null and empty texts have no words; items without words are never found.  Rows with equal
-    ``doc_id`` and text get equal results.  Other columns are ignored.
+    text get equal results.  Other columns are ignored.
     """
+    width = size + 2 * slack
     by_phrase = phrases(items, size).groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     wanted = keep(by_phrase.withColumn("phrase_id", F.xxhash64("phrase")), "phrases")
     terms = keep(wanted.select(F.explode("phrase").alias("term")).distinct(), "phrase-terms")
-
-    texts = docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_hash"), index_words(F.col("text")).alias("words"))
+    texts = _with_words(docs)
     found = texts.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count()
     frequency = keep(found, "term-frequencies")
 
-    # The rarest term of each phrase and its offset; a phrase with a term that no document has is nowhere.
+    # The terms of each phrase from the rarest on; a phrase with a term that no document has is nowhere.
     offsets = wanted.select("phrase_id", F.size("phrase").alias("n"), F.posexplode("phrase").alias("offset", "term"))
-    rarest = (
+    ordered = (
         offsets.join(frequency, "term")
         .groupBy("phrase_id", "n")
-        .agg(F.count("*").alias("present"), F.min(F.struct("count", "term", "offset")).alias("rare"))
-        .where("present = n")
-        .select("phrase_id", "rare.term", "rare.offset")
-    )
-    anchors = keep(rarest.groupBy("term").agg(F.collect_list(F.struct("phrase_id", "offset")).alias("anchored")), "anchors")
-
-    # Postings of those terms only, by document.
-    postings = (
-        texts.select("doc_id", "text_hash", F.posexplode("words").alias("position", "term"))
-        .join(anchors.select("term"), "term")
-        .select("doc_id", "text_hash", "term", "position")
-        .distinct()
+        .agg(F.array_sort(F.collect_list(F.struct("count", "term", "offset"))).alias("by_rarity"))
+        .where(F.size("by_rarity") == F.col("n"))
     )
+    rarest, second = F.col("by_rarity")[0], F.col("by_rarity")[F.least(F.lit(1), F.col("n") - 1)]
+    anchors = keep(ordered.select("phrase_id", "n", rarest.term.alias("term"), rarest.offset.alias("offset"), second.term.alias("second")), "anchors")
+    looked_up = anchors.select("term").union(anchors.select("second")).distinct()
+    postings = texts.select(*TEXT, F.posexplode("words").alias("position", "term")).join(looked_up, "term").select(*TEXT, "term", "position").distinct()
     index = keep(postings, "postings")
-    starts = (
-        index.join(anchors, "term")
-        .select("doc_id", "text_hash", "position", F.explode("anchored").alias("a"))
-        .select("doc_id", "text_hash", (F.col("position") - F.col("a.offset")).alias("start"), F.col("a.phrase_id").alias("phrase_id"))
-        .join(wanted, "phrase_id")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places"))
-    )
-    named = texts.where(F.size("words") > 0).dropDuplicates(["doc_id", "text_hash"])
-    checked = named.join(starts, (named.doc_id.eqNullSafe(starts.doc_id)) & (named.text_hash == starts.text_hash)).select(
-        named.doc_id, named.text_hash, "words", "places"
-    )
-
-    def exact(place: Column) -> Column:
-        return (place.start >= 0) & (F.slice("words", F.greatest(place.start, F.lit(0)) + 1, F.size(place.phrase)) == place.phrase)
 
-    def near(place: Column) -> Column:
-        first = F.greatest(place.start - slack, F.lit(0))
-        last = place.start + F.size(place.phrase) + slack
-        span = F.slice("words", first + 1, F.greatest(last - first, F.lit(0)))
-        return F.size(F.array_except(place.phrase, span)) == 0
-
-    hits = checked.select(
-        "doc_id",
-        "text_hash",
-        F.filter("places", exact).alias("exact"),
-        F.size(F.array_distinct(F.flatten(F.transform(F.filter("places", near), lambda p: p["items"])))).alias("n_near_items"),
+    places = index.join(anchors, "term").select(*TEXT, (F.col("position") - F.col("offset")).alias("start"), "phrase_id", "n", F.col("second").alias("term"))
+    likely = keep(_within(places, index, width, slack).select(*TEXT, "start", "phrase_id", "n").distinct(), "likely-places")
+
+    # All words of the texts that are left.
+    left = likely.select(*TEXT).distinct()
+    words = texts.join(left, TEXT, "left_semi").dropDuplicates(TEXT).select(*TEXT, F.posexplode("words").alias("position", "term"))
+    standing = _within(likely.join(offsets.drop("n"), "phrase_id"), words, width, slack)
+    by_term = standing.groupBy(*TEXT, "start", "phrase_id", "n", "offset").agg(F.bool_or(F.col("position") == F.col("start") + F.col("offset")).alias("exact"))
+    matched = keep(
+        by_term.groupBy(*TEXT, "start", "phrase_id", "n")
+        .agg(F.count("*").alias("n_near"), F.sum(F.col("exact").cast("int")).alias("n_exact"))
+        .where("n_near = n")
+        .select(*TEXT, "start", "phrase_id", "n", (F.col("n_exact") == F.col("n")).alias("exact")),
+        "phrase-places",
     )
-    # Overlapping places count once: each adds the words after the end of those before it.
-    ordered = F.array_sort(F.transform("exact", lambda p: F.struct(p.start.alias("a"), (p.start + F.size(p.phrase)).alias("b"))))
-    covered = F.aggregate(
-        ordered,
-        F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
-        lambda s, p: F.struct((s.n + F.greatest(p.b - F.greatest(p.a, s.end), F.lit(0))).alias("n"), F.greatest(p.b, s.end).alias("end")),
-    ).n
-    item_ids = F.array_sort(F.array_distinct(F.flatten(F.transform("exact", lambda p: p["items"]))))
-    hits = hits.select(
-        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), covered.cast("long").alias("n_hit"), item_ids.alias("found_items"), "n_near_items"
-    )
-    sizes = texts.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"))
-    matched = sizes.join(hits, sizes.doc_id.eqNullSafe(hits.found_id) & (sizes.text_hash == hits.found_hash), "left")
+
+    covered = F.explode(F.sequence("start", F.col("start") + F.col("n") - 1))
+    n_hit = matched.where("exact").select(*TEXT, covered.alias("position")).distinct().groupBy(*TEXT).agg(F.count("*").alias("n_hit"))
+    by_item = matched.join(wanted.select("phrase_id", F.explode("items").alias("item")), "phrase_id").groupBy(*TEXT, "item").agg(F.bool_or("exact").alias("exact"))
+    found_items = by_item.groupBy(*TEXT).agg(F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"), F.count("*").alias("n_near_items"))
+    hits = keep(found_items.join(n_hit, TEXT, "left"), "phrase-hits")
     none = F.array().cast("array<string>")
-    return matched.select(
+    return texts.select("doc_id", *TEXT, F.size("words").cast("long").alias("n_words")).join(hits, TEXT, "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.size(F.coalesce("found_items", none)).cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.coalesce("found_items", none), ","), 256).alias("items_sha256"),
+        F.size(F.coalesce("items", none)).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.coalesce("items", none), ","), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
         F.coalesce("n_near_items", F.lit(0)).cast("long").alias("n_near_items"),
     )
