@@ -27,9 +27,9 @@ from feedmart.llm.words import mix, slices, split_words
 from feedmart.sources.tables import load
 
 #: Words of a block; a longer text makes a longer block.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
 #: Fingerprints that one task adds up.
-RANGE_KEYS = 2_000_000
+RANGE_KEYS = 500_000
 FOLDS, HELD_FOLD = 5, 1
 _U = np.uint64
 _END = _U(0xE2D)
