@@ -1,22 +1,55 @@
-"""Connected components of link tables, by rounds of joins.
+"""Tables kept between the steps of an operator, and connected components of link tables.
 
-Links never leave the executors.  Each round is written to the shared folder,
+Links never leave the executors.  Each step is written to the shared folder,
 which cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.workspace import new_run_root
 
+#: Folders written since the innermost :func:`settle` began.
+_KEPT: ContextVar[list[str] | None] = ContextVar("kept", default=None)
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the session's shared folder and read it back."""
-    path = new_run_root(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a new folder under the session's shared folder and read it back.
+
+    The shuffle files of the write are removed right after it, as nothing reads them again.
+    """
+    spark, path = df.sparkSession, new_run_root(df.sparkSession, name)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    if (kept := _KEPT.get()) is not None:
+        kept.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def settle(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Keep what ``build`` returns, then remove all that was kept on the way to it."""
+    on_the_way: list[str] = []
+    outer = _KEPT.set(on_the_way)
+    try:
+        df = build()
+    finally:
+        _KEPT.reset(outer)
+    result = keep(df, name)
+    context = df.sparkSession.sparkContext
+    for folder in on_the_way:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return result
 
 
 def _hook(near: DataFrame, above_only: bool) -> DataFrame:

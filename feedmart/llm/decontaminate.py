@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.components import keep
+from feedmart.llm.components import keep, settle
 from feedmart.sources.tables import load
 
 WINDOW_WORDS = 10
@@ -65,21 +65,12 @@ def _within(places: DataFrame, postings: DataFrame, width: int, slack: int) -> D
     return wanted.join(found, [*TEXT, "term", "stretch"]).where(F.col("position").between(F.col("first"), F.col("last"))).drop("first", "last", "stretch")
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slack: int = SLACK_WORDS) -> DataFrame:
-    """Report where documents repeat ``size`` or more words in a row of an item.
-
-    Returns one row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence
-    of an item's phrase), ``n_items`` and ``items_sha256`` (the items found, their ids sorted as
-    strings, comma-joined and hashed), ``contaminated`` (any word hit) and ``n_near_items`` (items
-    with a phrase whose words all stand, in any order, within ``slack`` words of its place).
-    Null and empty texts have no words; items without words are never found.  Rows with equal
-    text get equal results.  Other columns are ignored.
-    """
+def _hits(texts: DataFrame, items: DataFrame, size: int, slack: int) -> DataFrame:
+    """Per text with a phrase or near match: hit words, items, and items matched nearly."""
     width = size + 2 * slack
     by_phrase = phrases(items, size).groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     wanted = keep(by_phrase.withColumn("phrase_id", F.xxhash64("phrase")), "phrases")
     terms = keep(wanted.select(F.explode("phrase").alias("term")).distinct(), "phrase-terms")
-    texts = _with_words(docs)
     found = texts.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count()
     frequency = keep(found, "term-frequencies")
 
@@ -117,7 +108,21 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, sl
     n_hit = matched.where("exact").select(*TEXT, covered.alias("position")).distinct().groupBy(*TEXT).agg(F.count("*").alias("n_hit"))
     by_item = matched.join(wanted.select("phrase_id", F.explode("items").alias("item")), "phrase_id").groupBy(*TEXT, "item").agg(F.bool_or("exact").alias("exact"))
     found_items = by_item.groupBy(*TEXT).agg(F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"), F.count("*").alias("n_near_items"))
-    hits = keep(found_items.join(n_hit, TEXT, "left"), "phrase-hits")
+    return found_items.join(n_hit, TEXT, "left")
+
+
+def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slack: int = SLACK_WORDS) -> DataFrame:
+    """Report where documents repeat ``size`` or more words in a row of an item.
+
+    Returns one row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence
+    of an item's phrase), ``n_items`` and ``items_sha256`` (the items found, their ids sorted as
+    strings, comma-joined and hashed), ``contaminated`` (any word hit) and ``n_near_items`` (items
+    with a phrase whose words all stand, in any order, within ``slack`` words of its place).
+    Null and empty texts have no words; items without words are never found.  Rows with equal
+    text get equal results.  Other columns are ignored.
+    """
+    texts = _with_words(docs)
+    hits = settle("phrase-hits", lambda: _hits(texts, items, size, slack))
     none = F.array().cast("array<string>")
     return texts.select("doc_id", *TEXT, F.size("words").cast("long").alias("n_words")).join(hits, TEXT, "left").select(
         "doc_id",

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.components import keep
+from feedmart.llm.components import keep, settle
 from feedmart.llm.words import mix, slices, split_words
 from feedmart.sources.tables import load
 
@@ -159,7 +159,7 @@ def delete_repeated_lines(docs: DataFrame, words: int = LEAST_WORDS, removed: st
     the lines on both sides of them go.  Rows with equal ``doc_id`` and text count as one document and stay equal.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    cuts = repeated_runs(texts.dropDuplicates(_KEY), words).select(
+    cuts = settle("line-cuts", lambda: repeated_runs(texts.dropDuplicates(_KEY), words)).select(
         F.coalesce("doc_id", F.lit(0)).alias("cut_id"), F.col("doc_id").isNull().alias("cut_null"), F.col("text_hash").alias("cut_hash"), "cuts"
     )
     others = [c for c in docs.columns if c != "text"]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.components import components, keep
+from feedmart.llm.components import components, keep, settle
 from feedmart.llm.words import mix, shingle_sets, slices
 from feedmart.sources.tables import load
 
@@ -163,10 +163,14 @@ def _similar(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The candidate pairs that reach the similarity; only their own sets are built and moved."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = classes.join(named, "set_id", "left_semi").select(F.col("first_id").alias("doc_id"))
+    sets = keep(texts.join(chosen, "doc_id", "left_semi").mapInArrow(_sets(words), "set_id long, members binary").dropDuplicates(["set_id"]), "candidate-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("members").alias("members_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("members").alias("members_b"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long")
+    return keep(pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long"), "verified-links")
 
 
 def ngram_jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -177,7 +181,10 @@ def ngram_jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80)
     space and A-Z count as a-z.  Null, empty and blank texts have no shingles and link with
     nothing; rows with a null ``doc_id`` keep a null component.  Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return settle("similar-documents", lambda: _grouped(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), words, percent))
+
+
+def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     nodes = keep(
         texts.mapInArrow(
             _sketch(words, percent),
@@ -219,9 +226,6 @@ def ngram_jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80)
             F.least(f"{x}.n", f"{y}.n") * 100 >= F.greatest(f"{x}.n", f"{y}.n") * percent
         )
 
-    chosen = classes.join(described.select("set_id"), "set_id", "left_semi").select(F.col("first_id").alias("doc_id"))
-    sets = keep(texts.join(chosen, "doc_id", "left_semi").mapInArrow(_sets(words), "set_id long, members binary").dropDuplicates(["set_id"]), "candidate-sets")
-
     centre = index.groupBy("signature").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("set_id"))
     centres = centre.join(described, "set_id")
     first = (
@@ -231,7 +235,7 @@ def ngram_jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80)
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
-    links = keep(_verified(first, sets, percent), "central-links")
+    links = _verified(keep(first, "central-pairs"), texts, classes, words, percent)
     linked = components(links, "a", "b").withColumnRenamed("node", "set_id")
     open_index = index.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     rest = (
@@ -241,7 +245,7 @@ def ngram_jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80)
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .distinct()
     )
-    links = links.union(_verified(rest, sets, percent))
+    links = links.union(_verified(keep(rest, "open-pairs"), texts, classes, words, percent))
     named = components(
         links.join(classes.select(F.col("set_id").alias("a"), F.col("first_id").alias("first_a")), "a")
         .join(classes.select(F.col("set_id").alias("b"), F.col("first_id").alias("first_b")), "b"),
