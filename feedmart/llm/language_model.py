@@ -29,7 +29,7 @@ from feedmart.sources.tables import load
 #: Words of a block; a longer text makes a longer block.
 BLOCK_WORDS = 500_000
 #: Fingerprints that one task adds up.
-RANGE_KEYS = 500_000
+RANGE_KEYS = 150_000
 FOLDS, HELD_FOLD = 5, 1
 _U = np.uint64
 _END = _U(0xE2D)
@@ -112,7 +112,8 @@ def _asked(of_pairs: bool, ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.array([(i << 64) // ranges for i in range(1, ranges)], _U)
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]  # one block at a time
                 block = _Block(row)
                 if of_pairs:
                     keys, place = block.pairs()
@@ -232,7 +233,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     for at, n in words.where("block < 0").select(F.posexplode("spread")).groupBy("pos").agg(F.sum("col")).collect():  # a fixed number of bins
         spread[at] = n
     counts, sums = spread.reshape(2, _BINS)
-    pairs = _totals(blocks, True, ranges).where("block >= 0").groupBy("block").agg(F.collect_list(F.struct("range", "totals")).alias("pair_totals"))
+    pairs = keep(_totals(blocks, True, ranges).where("block >= 0"), "pair-totals").groupBy("block").agg(F.collect_list(F.struct("range", "totals")).alias("pair_totals"))
     word_rows = words.where("block >= 0").groupBy("block").agg(F.collect_list(F.struct("range", "totals")).alias("word_totals"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     walk = _walked(counts, sums)
