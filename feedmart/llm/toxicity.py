@@ -34,7 +34,7 @@ PREFIXES = (4, 5, 6)
 #: Labelled documents that a word needs, and how many documents the general share of toxic ones counts for.
 LEAST_DOCS, PRIOR_DOCS = 3, 4.0
 TOP_WORDS = 3
-KEPT_TOKENS = 500_000
+KEPT_TOKENS = 300_000
 _LETTERS = 32
 _SPREAD = re.compile(r"(?<!\S)\w(?:[ .*_-]{1,2}\w){3,}(?!\S)")
 _TRAILING = re.compile(r"(?:!|([^\w\s])\1+)+$")
