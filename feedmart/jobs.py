@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.plans import audit, catalog, engagement, history, ingest, landing, marts, quality, registry, revenue, sketches
+from feedmart.plans import audit, catalog, engagement, history, ingest, landing, marts, quality, refresh, registry, release, revenue, sketches
 from feedmart.streaming import pages as streaming_pages
 from feedmart.streaming import revenue as streaming_revenue
 
@@ -42,6 +42,9 @@ JOBS: dict[str, Job] = {
     "null_spike_watch": audit.null_spike_watch_job,
     "feed_schema_registry": registry.feed_schema_registry_job,
     "mart_history_backfill": history.mart_history_backfill_job,
+    "release_all_tables": release.release_all_tables_job,
+    "activity_incremental_refresh": refresh.activity_incremental_refresh_job,
+    "company_incremental_refresh": refresh.company_incremental_refresh_job,
     "decoded_field_coverage": ingest.decoded_field_coverage_job,
     # landed responses
     "latest_page_per_url": landing.latest_page_per_url_job,
@@ -85,6 +88,7 @@ JOBS: dict[str, Job] = {
     "revenue_refund_share": revenue.revenue_refund_share_job,
     "revenue_anomaly_model": revenue.revenue_anomaly_model_job,
     "payer_retention_cohorts": revenue.payer_retention_cohorts_job,
+    "revenue_alert_backtest": revenue.revenue_alert_backtest_job,
     "revenue_rollup_sketches": sketches.revenue_rollup_sketches_job,
     "approx_daily_active_payers": revenue.approx_daily_active_payers_job,
     # quality

@@ -324,3 +324,50 @@ SELECT g.cohort_week, g.week_no::INTEGER AS week_no, count(p.user_id) AS n_payer
 FROM g LEFT JOIN c ON c.cohort_week = g.cohort_week LEFT JOIN p ON p.user_id = c.user_id AND p.week = g.cohort_week + (7 * g.week_no)::INTEGER
 GROUP BY g.cohort_week, g.week_no
 """
+
+
+# --- what the morning alerts knew -------------------------------------------------------------
+
+def revenue_alert_backtest(entries: DataFrame, report_hour_utc: int = 5) -> DataFrame:
+    """Each day's revenue alert as the next morning's run gave it, and as the whole ledger gives it now.
+
+    A run compares its day with the latest earlier day that it knew any entry of, both with the
+    entries recorded by then.  Entries are first summed by day and by the run that saw them
+    first, so all that follows works on a few rows per day.
+    """
+    seen_by = utc_date(F.col("recorded_at") - F.expr(f"INTERVAL {report_hour_utc} HOURS"))
+    ledger = dedup_ledger(entries).withColumn("dt", utc_date("booked_at"))
+    parts = ledger.groupBy("dt", F.greatest("dt", seen_by).alias("run")).agg(_money(F.sum("amount")).alias("amount"))
+    days = parts.groupBy("dt").agg(F.min("run").alias("known"), F.sum("amount").alias("amount"))
+
+    # A day can only be "the day before" until the next day that was known in time.
+    later = Window.orderBy("dt").rowsBetween(1, Window.unboundedFollowing)
+    last = F.coalesce(F.min(F.when(F.col("known") == F.col("dt"), F.col("dt"))).over(later), F.max("dt").over(later))
+    first = F.greatest(F.date_add("dt", 1), F.col("known"))
+    spans = days.select("dt", first.alias("first"), last.alias("last")).where("first <= last")
+    before = spans.select("dt", F.explode(F.sequence("first", "last")).alias("at")).groupBy("at").agg(F.max("dt").alias("dt"))
+    compared = parts.join(before, "dt").where("run <= at").groupBy(F.col("at").alias("dt")).agg(F.sum("amount").alias("before"))
+    reported = parts.where("run = dt").select("dt", F.col("amount").alias("reported"))
+
+    now = ratio_change(days.select("dt", "amount"), "amount", "dt").select("dt", F.col("ratio_change").alias("ratio_now"), F.col("alert").alias("alert_now"))
+    ratio = F.round(F.col("reported").cast("double") / F.nullif(F.col("before").cast("double"), F.lit(0.0)) - 1, 6)
+    then = now.join(reported, "dt", "left").join(compared, "dt", "left").withColumn("ratio_then", ratio)
+    alert = F.coalesce(F.abs("ratio_then") > ALERT_THRESHOLD, F.lit(False))
+    return then.select("dt", "ratio_then", "ratio_now", alert.alias("alert_then"), "alert_now")
+
+
+def revenue_alert_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_alert_backtest(load(spark, folder, "revenue_entries"))
+
+
+REVENUE_ALERT_BACKTEST_SQL = f"""
+WITH l AS (SELECT *, {_DT_SQL} AS dt FROM {_LEDGER_SQL}),
+d AS (SELECT DISTINCT dt, ((dt + 1)::TIMESTAMP + INTERVAL 5 HOUR) AT TIME ZONE 'UTC' AS run_at FROM l),
+seen AS (SELECT d.dt AS run, l.dt, coalesce(sum(amount), 0)::DOUBLE AS amount FROM d JOIN l ON l.dt <= d.dt AND l.recorded_at < d.run_at GROUP BY ALL),
+t AS (SELECT run, dt, amount / nullif(lag(amount) OVER (PARTITION BY run ORDER BY dt), 0) - 1 AS ratio FROM seen),
+a AS (SELECT dt, coalesce(sum(amount), 0)::DOUBLE AS amount FROM l GROUP BY dt),
+n AS (SELECT dt, round(amount / nullif(lag(amount) OVER (ORDER BY dt), 0) - 1, 6) AS ratio_now FROM a)
+SELECT n.dt, round(t.ratio, 6) AS ratio_then, ratio_now, coalesce(abs(round(t.ratio, 6)) > 0.05, false) AS alert_then,
+       coalesce(abs(ratio_now) > 0.05, false) AS alert_now
+FROM n LEFT JOIN t ON t.run = n.dt AND t.dt = n.dt
+"""
