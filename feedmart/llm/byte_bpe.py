@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.llm.words import give_back_memory
 from feedmart.sources.tables import load
 
 #: How the vocabulary's texts are split; each match is encoded separately.
@@ -183,6 +184,7 @@ def _digests(ranks, pattern_text: str):
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        give_back_memory()  # the pieces stay for the next task
 
     return run
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.words import slices
+from feedmart.llm.words import give_back_memory, slices
 from feedmart.sources.tables import load
 
 #: Labelled documents used to fit the word weights, taken evenly by a hash of their id.
@@ -35,6 +35,8 @@ PREFIXES = (4, 5, 6)
 LEAST_DOCS, PRIOR_DOCS = 3, 4.0
 TOP_WORDS = 3
 KEPT_TOKENS = 300_000
+#: Traits that a task counts before it passes the counts on.
+COUNTED_TRAITS = 200_000
 _LETTERS = 32
 _SPREAD = re.compile(r"(?<!\S)\w(?:[ .*_-]{1,2}\w){3,}(?!\S)")
 _TRAILING = re.compile(r"(?:!|([^\w\s])\1+)+$")
@@ -129,17 +131,25 @@ def traits(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)]
 
 
+def _trait_rows(found: tuple[Counter[str], Counter[str]]) -> pa.RecordBatch:
+    names = list(found[0].keys() | found[1].keys())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names, pa.string()), *(pa.array([f[t] for t in names], pa.int64()) for f in found)], names=["trait", "clean", "toxic"]
+    )
+
+
 def _count_traits(costs):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, str] = {}
-        for batch in batches:
-            found = (Counter(), Counter())
+        found = (Counter(), Counter())
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
                 found[toxic].update({t for w in restored_words(text or "", known, costs.value) for t in traits(w)})
-            names = list(found[0] | found[1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), *(pa.array([f[t] for t in names], pa.int64()) for f in found)], names=["trait", "clean", "toxic"]
-            )
+            if len(found[0]) + len(found[1]) >= COUNTED_TRAITS:
+                yield _trait_rows(found)
+                found = (Counter(), Counter())
+        yield _trait_rows(found)
+        give_back_memory(known, *found)
 
     return run
 
@@ -172,7 +182,7 @@ class WordWeights:
 def _labelled_evidence(costs, weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, str] = {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             labels = batch.column("toxic").to_pylist()
             rows = [
                 _evidence(restored_words(text or "", known, costs.value), lambda w, y=y: weights.value.weight(w, y))
@@ -212,6 +222,7 @@ def _score(costs, weights, beta: np.ndarray):
                 [*(c for n, c in zip(batch.schema.names, batch.columns, strict=True) if n != "text"), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))],
                 names=[*(n for n in batch.schema.names if n != "text"), "score"],
             )
+        give_back_memory(known, weighed)
 
     return run
 

@@ -109,6 +109,16 @@ def split_words(texts: pa.Array, fold_case: bool = True, between: np.ndarray | N
     return Words(mix(hashes), np.searchsorted(starts, text_starts), starts, ends, data)
 
 
+def give_back_memory(*remembered: dict) -> None:
+    """Forget what a task remembered, and return memory that Arrow keeps for later to the system.
+
+    A worker process lives on after its task, beside the JVM that then needs the memory.
+    """
+    for d in remembered:
+        d.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all runs of ``size`` words, and their offsets by text.
 
