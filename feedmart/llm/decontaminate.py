@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.components import keep, settle
+from feedmart.llm.components import keep, pick, settle
 from feedmart.sources.tables import load
 
 WINDOW_WORDS = 10
@@ -84,7 +84,7 @@ def _hits(texts: DataFrame, items: DataFrame, size: int, slack: int) -> DataFram
     )
     rarest, second = F.col("by_rarity")[0], F.col("by_rarity")[F.least(F.lit(1), F.col("n") - 1)]
     anchors = keep(ordered.select("phrase_id", "n", rarest.term.alias("term"), rarest.offset.alias("offset"), second.term.alias("second")), "anchors")
-    looked_up = anchors.select("term").union(anchors.select("second")).distinct()
+    looked_up = keep(anchors.select("term").union(anchors.select("second")).distinct(), "looked-up-terms")
     postings = texts.select(*TEXT, F.posexplode("words").alias("position", "term")).join(looked_up, "term").select(*TEXT, "term", "position").distinct()
     index = keep(postings, "postings")
 
@@ -92,8 +92,8 @@ def _hits(texts: DataFrame, items: DataFrame, size: int, slack: int) -> DataFram
     likely = keep(_within(places, index, width, slack).select(*TEXT, "start", "phrase_id", "n").distinct(), "likely-places")
 
     # All words of the texts that are left.
-    left = likely.select(*TEXT).distinct()
-    words = texts.join(left, TEXT, "left_semi").dropDuplicates(TEXT).select(*TEXT, F.posexplode("words").alias("position", "term"))
+    left = keep(likely.select(*TEXT).distinct(), "likely-texts")
+    words = pick(texts, left, TEXT).dropDuplicates(TEXT).select(*TEXT, F.posexplode("words").alias("position", "term"))
     standing = _within(likely.join(offsets.drop("n"), "phrase_id"), words, width, slack)
     by_term = standing.groupBy(*TEXT, "start", "phrase_id", "n", "offset").agg(F.bool_or(F.col("position") == F.col("start") + F.col("offset")).alias("exact"))
     matched = keep(

@@ -7,7 +7,8 @@ segments, and by the pigeonhole principle two sets that differ in at most
 ``d`` shingles agree on a segment.  A segment is indexed either by its exact
 content (it absorbs one difference) or with all its one-deletion neighbours
 (it absorbs two, for one signature per shingle); each band takes the
-cheapest mix.  All candidates are then verified on the full sets.
+cheapest mix.  Candidates are compared by sketches that grow with the sets, which never
+reject a similar pair, and those left are verified on the full sets.
 
 A family of near copies can be large.  Its members are first compared with
 one central member each, which links most of them; only pairs that are still
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.components import components, keep, settle
+from feedmart.llm.components import components, keep, pick, settle
 from feedmart.llm.words import mix, shingle_sets, slices
 from feedmart.sources.tables import load
 
@@ -98,14 +99,26 @@ def _fingerprint(members: np.ndarray) -> int:
     return int((mix(mix(members) + _U(len(members))).sum(dtype=_U)).view(np.int64)) if len(members) else 0
 
 
-def _parity(members: np.ndarray) -> np.ndarray:
+def _parity(members: np.ndarray, bits: int = 64 * SKETCH_LONGS) -> np.ndarray:
     """Bit ``b``: whether an odd number of members hash to ``b``; two sets differ in at least as many members as bits."""
-    odd = np.bincount((members & _U(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    odd = np.bincount((members & _U(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
 
 
-def _sketch(words: int, percent: int):
-    """Per document: id, set size, set fingerprint; signatures once for each distinct set of a batch."""
+def _long_parity(members: np.ndarray) -> bytes:
+    """Parity bits, at least one for each member; their number is a power of two."""
+    return _parity(members, max(64 * SKETCH_LONGS, 1 << (len(members) - 1).bit_length())).tobytes()
+
+
+def different_bits(a: np.ndarray, b: np.ndarray) -> int:
+    """In how many parity bits two sets differ; the longer parity is folded to the length of the shorter."""
+    short, long = sorted((a, b), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum())
+
+
+def _sketch(words: int):
+    """Per document: id, set size, set fingerprint; parity bits once for each distinct set of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,25 +126,41 @@ def _sketch(words: int, percent: int):
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), words)
                 prints = [_fingerprint(s) for s in sets]
-                signed = []
+                bits, long_bits = [], []
                 for s, p in zip(sets, prints, strict=True):
-                    signed.append(None if p in seen or not len(s) else signatures(s, percent).view(np.int64))
+                    new = len(s) and p not in seen
+                    bits.append(_parity(s).view(np.int64) if new else None)
+                    long_bits.append(_long_parity(s) if new else None)
                     seen.add(p)
-                bits = [None if s is None else _parity(m) for s, m in zip(signed, sets, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(prints, pa.int64()),
-                        pa.array(signed, pa.list_(pa.int64())),
                         pa.array(bits, pa.list_(pa.int64())),
+                        pa.array(long_bits, pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "signatures", "parity"],
+                    names=["doc_id", "n_shingles", "set_id", "parity", "long_parity"],
                 )
 
     return run
 
 
+def _signed(words: int, percent: int):
+    """The signatures of each distinct set of a batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: set[int] = set()
+            for part in slices(batch, "text"):
+                new = {p: s for s in shingle_sets(part.column("text"), words) if len(s) and (p := _fingerprint(s)) not in seen}
+                seen.update(new)
+                signed = [signatures(s, percent).view(np.int64) for s in new.values()]
+                yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array(signed, pa.list_(pa.int64()))], names=["set_id", "signatures"])
+
+    return run
+
+
 def _sets(words: int):
     """Per document its set fingerprint and the sorted set itself as packed 64-bit integers."""
 
@@ -147,6 +176,22 @@ def _sets(words: int):
     return run
 
 
+def _perhaps_similar(percent: int):
+    """Keep the pairs whose parity bits allow the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = batch.column("bits_a"), batch.column("bits_b")
+            totals = batch.column("total").to_pylist()
+            keeps = [
+                different_bits(np.frombuffer(left[i].as_buffer(), np.uint8), np.frombuffer(right[i].as_buffer(), np.uint8)) <= most_differences(total, percent)
+                for i, total in enumerate(totals)
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(keeps, pa.bool_()))
+
+    return run
+
+
 def _similar(percent: int):
     """Keep the pairs whose sets reach the similarity."""
 
@@ -163,11 +208,17 @@ def _similar(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The candidate pairs that reach the similarity; only their own sets are built and moved."""
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The candidate pairs that reach the similarity; only sets whose sketches agree are built and moved."""
+    bits = nodes.where("long_parity is not null").select("set_id", "n_shingles", "long_parity").dropDuplicates(["set_id"])
+    left = bits.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("long_parity").alias("bits_a"))
+    right = bits.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("long_parity").alias("bits_b"))
+    sketched = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), "bits_a", "bits_b")
+    pairs = keep(sketched.mapInArrow(_perhaps_similar(percent), "a long, b long"), "likely-pairs")
+
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = classes.join(named, "set_id", "left_semi").select(F.col("first_id").alias("doc_id"))
-    sets = keep(texts.join(chosen, "doc_id", "left_semi").mapInArrow(_sets(words), "set_id long, members binary").dropDuplicates(["set_id"]), "candidate-sets")
+    chosen = keep(classes.join(named, "set_id", "left_semi").select(F.col("first_id").alias("doc_id")), "chosen-documents")
+    sets = keep(pick(texts, chosen, ["doc_id"]).mapInArrow(_sets(words), "set_id long, members binary").dropDuplicates(["set_id"]), "candidate-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("members").alias("members_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("members").alias("members_b"))
     return keep(pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long"), "verified-links")
@@ -187,8 +238,8 @@ def ngram_jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80)
 def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     nodes = keep(
         texts.mapInArrow(
-            _sketch(words, percent),
-            "doc_id long, n_shingles long, set_id long, signatures array<long>, parity array<long>",
+            _sketch(words),
+            "doc_id long, n_shingles long, set_id long, parity array<long>, long_parity binary",
         ),
         "shingle-sets",
     )
@@ -196,10 +247,13 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     filled = sized.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
 
-    # Signatures that different sets share; the index keeps only those.
+    # Signatures that different sets share; the index keeps only those.  All others, several
+    # times the size of the texts, are in the shuffle alone.
     by_signature = Window.partitionBy("signature")
     entries = keep(
-        nodes.select("set_id", F.explode("signatures").alias("signature"))
+        texts.where("doc_id is not null")
+        .mapInArrow(_signed(words, percent), "set_id long, signatures array<long>")
+        .select("set_id", F.explode("signatures").alias("signature"))
         .withColumn("low", F.min("set_id").over(by_signature))
         .withColumn("high", F.max("set_id").over(by_signature))
         .where("low < high")
@@ -235,7 +289,7 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
-    links = _verified(keep(first, "central-pairs"), texts, classes, words, percent)
+    links = _verified(keep(first, "central-pairs"), nodes, texts, classes, words, percent)
     linked = components(links, "a", "b").withColumnRenamed("node", "set_id")
     open_index = index.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     rest = (
@@ -245,7 +299,7 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .distinct()
     )
-    links = links.union(_verified(keep(rest, "open-pairs"), texts, classes, words, percent))
+    links = links.union(_verified(keep(rest, "open-pairs"), nodes, texts, classes, words, percent))
     named = components(
         links.join(classes.select(F.col("set_id").alias("a"), F.col("first_id").alias("first_a")), "a")
         .join(classes.select(F.col("set_id").alias("b"), F.col("first_id").alias("first_b")), "b"),

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedmart.llm import embedding_neighbours
-from feedmart.llm.components import components
+from feedmart.llm import embedding_neighbours, ngram_join
+from feedmart.llm.components import components, pick
 from feedmart.llm.embedding_neighbours import near_duplicate_vectors
 from feedmart.llm.ngram_join import ngram_jaccard_components
 from feedmart.llm.words import split_words
@@ -46,6 +46,47 @@ def test_jaccard_groups_match_all_pairs(spark, size, percent):
     assert got == {i: (len(sets[i]), low[i]) for i in sets}
 
 
+def test_sets_of_long_texts_below_the_threshold_are_not_moved(spark, monkeypatch):
+    base = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(base), " ".join(base[:2400] + [f"x{i}" for i in range(600)]), " ".join([f"y{i}" for i in range(60)] + base[60:])]
+    moved = []
+
+    def keep(df, name, keep=ngram_join.keep):
+        out = keep(df, name)
+        moved.append(out.count() if name == "candidate-sets" else 0)
+        return out
+
+    monkeypatch.setattr(ngram_join, "keep", keep)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_jaccard_components(docs).collect()}
+    assert got == {0: 0, 1: 1, 2: 0}
+    assert sum(moved) == 2
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for n in (1, 40, 256, 257, 1000, 4097):
+        a = rng.integers(0, 1 << 63, n, np.uint64)
+        for left, new in ((0, 1), (n // 5, 0), (n // 9, n // 7), (n, n)):
+            b = np.concatenate((a[left:], rng.integers(0, 1 << 63, new, np.uint64)))
+            if len(b):
+                bits = [np.frombuffer(ngram_join._long_parity(x), np.uint8) for x in (a, b)]
+                assert ngram_join.different_bits(*bits) <= len(np.setxor1d(a, b))
+
+
+def test_picked_rows_are_those_of_a_semi_join_and_others_stay_in_place(spark):
+    df = spark.range(2000).selectExpr("id % 700 AS a", "if(id % 9 = 0, null, id % 11) AS b", "id")
+    wanted = df.where("id % 50 = 0").select("a", "b")
+    assert sorted(pick(df, wanted, ["a", "b"]).collect()) == sorted(df.join(wanted, ["a", "b"], "left_semi").select("a", "b", "id").collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pick(df, wanted, ["a", "b"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+
+
 def test_jaccard_of_an_empty_table(spark):
     assert ngram_jaccard_components(documents(spark).limit(0)).count() == 0
 
