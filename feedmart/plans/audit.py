@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.functions.payload import json_type, payload_records, record_columns
+from feedmart.functions.payload import json_type, payload_records
 from feedmart.functions.text import json_column_name
 from feedmart.functions.time import utc_date
-from feedmart.operators.responses import FEED_SCHEMAS, counting_responses
+from feedmart.operators.responses import FEED_SCHEMAS, counting_responses, typed_records
 from feedmart.plans.decode_sql import records_sql
 from feedmart.sinks.parts import PartedTable
 from feedmart.sinks.store import commit_tables, read_table, stage_replacing
@@ -116,7 +116,7 @@ def publish_batches(pages: DataFrame, catalog: DataFrame, root: str) -> DataFram
     staged = [counts, verdicts]
     current = spark.read.parquet(verdicts.path).join(own, BATCH, "left_semi")
     for feed in sorted(r.feed for r in own.select("feed").distinct().collect()):
-        rows = records.where(F.col("feed") == feed).select("page_id", "pos", "dt", *record_columns(F.col("record"), FEED_SCHEMAS[feed]))
+        rows = typed_records(records.where(F.col("feed") == feed), "record", ["page_id", "pos", "dt"], FEED_SCHEMAS[feed])
         parts = current.where(F.col("feed") == feed).select("dt", F.col("num_records").alias("n_rows"), "published")
         staged.append(_records_table(spark, root, feed).stage(rows, parts))
     commit_tables(spark, root, staged)

@@ -246,3 +246,13 @@ def test_only_plain_numbers_become_numbers(spark):
     rows = spark.createDataFrame([('"12.3d"',), ('"NaN"',), ('"12.5"',), ('"12\\n"',)], "v string").select(F.parse_json("v").alias("v"))
     got = [tuple(r) for r in rows.select(typed_value(F.col("v"), T.DoubleType()).alias("d"), typed_value(F.col("v"), T.LongType()).alias("n")).collect()]
     assert got[:3] == [(None, None), (None, None), (12.5, None)] and got[3][1] is None
+
+
+def test_keys_and_bodies_are_read_once(spark):
+    # A made-up response body.
+    pages = _pages(spark, [("photos", 200, '[{"albumId": 7, "album_id": 8, "id": "12", "title": "a"}]')])
+    records = response_records(classify_responses(pages), FEED_SCHEMAS["photos"])
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") == 1
+    assert plan.count("parseJson(") == 1
+    assert [(r.id, r.album_id, r.title, r.url) for r in records.collect()] == [(12, 7, "a", None)]

@@ -131,11 +131,11 @@ def test_job_registry_covers_every_job_function():
     import inspect
 
     from feedmart import jobs
-    from feedmart.plans import audit, catalog, engagement, history, ingest, landing, marts, quality, registry, revenue, sketches
+    from feedmart.plans import audit, catalog, engagement, history, ingest, landing, marts, quality, refresh, registry, release, revenue, sketches
     from feedmart.streaming import pages, revenue as streaming_revenue
 
     defined = {
-        fn for m in (audit, history, registry, catalog, engagement, ingest, landing, marts, quality, revenue, sketches, pages, streaming_revenue)
+        fn for m in (audit, history, registry, catalog, engagement, ingest, landing, marts, quality, refresh, release, revenue, sketches, pages, streaming_revenue)
         for name, fn in inspect.getmembers(m, inspect.isfunction) if name.endswith("_job") and fn.__module__ == m.__name__
     }
     assert defined == set(jobs.JOBS.values())
