@@ -4,10 +4,14 @@ Two documents link when the Jaccard similarity of their sets reaches a
 threshold.  Candidates come from partitioning the universe of shingles: sets
 of similar size share a size band, each band cuts the fingerprint range into
 segments, and by the pigeonhole principle two sets that differ in at most
-``d`` shingles agree on a segment.  A segment is indexed either by its exact
-content (it absorbs one difference) or with all its one-deletion neighbours
-(it absorbs two, for one signature per shingle); each band takes the
-cheapest mix.  Candidates are compared by sketches that grow with the sets, which never
+``d`` shingles agree on a segment.  A segment is indexed by its exact content
+(it absorbs one difference); sets so small that they may differ in one shingle
+only are one segment with all its one-deletion neighbours (it absorbs two).
+
+Unrelated sets agree where a segment is empty or holds nothing but a common
+shingle, and the number of such pairs grows with the square of the table.  So a
+band has more segments than it needs, and each set leaves out as many: first empty
+ones, then those whose content it shares with the most sets.  Candidates are compared by sketches that grow with the sets, which never
 reject a similar pair, and those left are verified on the full sets.
 
 A family of near copies can be large.  Its members are first compared with
@@ -32,8 +36,10 @@ from feedmart.sources.tables import load
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
 BAND_GROWTH = 1.2
-#: Signatures that one chance agreement on a nearly empty segment is worth.
-CHANCE_COST = 500.0
+#: Share of a band's sets that may have more empty segments than are left out.
+MANY_EMPTY = 1e-5
+#: Low bits of a signature, which tell its band.
+BAND_BITS = 7
 SKETCH_LONGS = 4
 _U = np.uint64
 
@@ -50,49 +56,60 @@ def band(index: int) -> tuple[int, int]:
     return low, max(low, int(low * BAND_GROWTH))
 
 
+def needed(index: int, percent: int) -> int:
+    """Differences that a band's segments must absorb, one more than its similar sets can have."""
+    return most_differences(2 * band(index)[1], percent) + 1
+
+
+def crowded(index: int, percent: int) -> int:
+    """How many of its most shared signatures in a band a set leaves out."""
+    need = needed(index, percent)
+    return -(-need // 8) if need > 2 else 0
+
+
 @lru_cache(maxsize=4096)
-def allocation(index: int, percent: int) -> tuple[np.ndarray, int, int, int]:
-    """How a band cuts the universe: inner cuts, exact segments, segments with deletions, spare.
+def allocation(index: int, percent: int) -> tuple[np.ndarray, int]:
+    """Inner cuts of a band's segments, and how many empty ones a set leaves out.
 
-    Exact segments absorb one difference and the others two, so together they must absorb
-    one more than the largest possible difference.  The spare is what may be left out of a
-    set's signatures for segments that hold none of its members.
+    The latter are enough for nearly all sets, by Bennett's bound on the number of empty
+    segments when members fall evenly on all.
     """
-    low, high = band(index)
-    need = most_differences(2 * high, percent) + 1
-    low = max(1, -(-low * percent // 100))
-    need += (spare := int(2 * need * np.exp(-low / need)) if need > 8 else 0)
-    deleted = np.arange(need // 2 + 1)
-    exact = need - 2 * deleted
-    members = low / (exact + deleted)
-    chance = CHANCE_COST * np.exp(-members)
-    cost = exact * (1 + chance) + deleted * (1 + members) * (1 + chance * (1 + members))
-    best = int(np.argmin(cost))
-    parts = int(exact[best] + deleted[best])
-    cuts = np.array([(i << 64) // parts for i in range(1, parts)], _U)
-    return cuts, int(exact[best]), int(deleted[best]), spare
+    need = needed(index, percent)
+    if need <= 2:
+        return np.zeros(0, _U), 0
+    low = max(1, -(-band(index)[0] * percent // 100))
+    spare = np.arange(4 * need)
+    parts = need + crowded(index, percent) + spare
+    empty = (1 - 1 / parts) ** low
+    variance = np.maximum(parts * empty * (1 - empty - low / parts * empty), 1e-9)
+    excess = np.maximum(spare + 1 - parts * empty, 0) / variance
+    too_many = np.exp(-variance * ((1 + excess) * np.log1p(excess) - excess))
+    best = int(np.argmax(too_many <= MANY_EMPTY)) if too_many.min() <= MANY_EMPTY else int(np.argmin(too_many))
+    return np.array([(i << 64) // int(parts[best]) for i in range(1, int(parts[best]))], _U), best
 
 
 def signatures(members: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one sorted set, for its own band and all bands of larger sets it may be similar to."""
+    """Signatures of one sorted set, for its own band and all bands of larger sets it may be similar to.
+
+    Empty segments are left out from the first one on.  All sets do so in the same order, so two
+    sets together never leave out more than the band allows for one.
+    """
     out, size, index = [], len(members), 0
     while band(index)[1] < size:
         index += 1
     values = mix(members + _U(0x51ED270B))
     sums = np.concatenate((np.zeros(1, _U), np.cumsum(values, dtype=_U)))
     while size and band(index)[0] * percent <= 100 * size:
-        cuts, exact, deleted, spare = allocation(index, percent)
+        cuts, spare = allocation(index, percent)
         ends = np.concatenate(([0], np.searchsorted(members, cuts), [size]))
-        salt = mix(np.arange(exact + deleted, dtype=_U) + _U(index << 32))
-        whole = sums[ends[1:]] - sums[ends[:-1]] + salt
+        whole = sums[ends[1:]] - sums[ends[:-1]] + mix(np.arange(len(cuts) + 1, dtype=_U) + _U(index << 32))
         empty = ends[1:] == ends[:-1]
-        absent = int(empty[:exact].sum() + 2 * empty[exact:].sum())
-        out.append(whole[~empty] if absent <= spare else whole)
-        if deleted:
-            at = ends[exact]
-            out.append(np.repeat(whole[exact:], np.diff(ends[exact:])) - values[at:])
+        signed = whole[~empty | (np.cumsum(empty) > spare)]
+        if needed(index, percent) == 2:
+            signed = np.concatenate((signed, whole - values))
+        out.append(mix(signed) >> _U(BAND_BITS) << _U(BAND_BITS) | _U(index))
         index += 1
-    return mix(np.concatenate(out)) if out else np.zeros(0, _U)
+    return np.concatenate(out) if out else np.zeros(0, _U)
 
 
 def _fingerprint(members: np.ndarray) -> int:
@@ -248,17 +265,24 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
 
     # Signatures that different sets share; the index keeps only those.  All others, several
-    # times the size of the texts, are in the shuffle alone.
+    # times the size of the texts, are in the shuffle alone.  Similar sets share more signatures
+    # of a band than each leaves out, and all rank them alike, so they keep one in common.
     by_signature = Window.partitionBy("signature")
+    most_shared = Window.partitionBy("set_id", "band").orderBy(F.desc("crowd"), "signature")
+    left_out = F.array(*[F.lit(crowded(i, percent)) for i in range(1 << BAND_BITS)])
     entries = keep(
         texts.where("doc_id is not null")
         .mapInArrow(_signed(words, percent), "set_id long, signatures array<long>")
         .select("set_id", F.explode("signatures").alias("signature"))
         .withColumn("low", F.min("set_id").over(by_signature))
         .withColumn("high", F.max("set_id").over(by_signature))
+        .withColumn("crowd", F.count("*").over(by_signature))
         .where("low < high")
-        .select("signature", "set_id")
-        .distinct(),
+        .select("signature", "set_id", "crowd", F.col("signature").bitwiseAND((1 << BAND_BITS) - 1).cast("int").alias("band"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(most_shared))
+        .where(F.col("rank") > left_out[F.col("band")])
+        .select("signature", "set_id"),
         "shared-signatures",
     )
     crowd = entries.groupBy("signature").agg(F.count("*").alias("n"))

@@ -63,6 +63,50 @@ def test_sets_of_long_texts_below_the_threshold_are_not_moved(spark, monkeypatch
     assert sum(moved) == 2
 
 
+def test_unrelated_texts_with_common_phrases_are_rarely_compared(spark, monkeypatch):
+    # Made-up texts: each has its own words and the same few phrases; the last is a near copy of the first.
+    texts = []
+    for i in range(240):
+        parts = [f"w{i}x{j}" for j in range(700)]
+        for k in range(12):
+            parts.insert((i * 37 + k * 53) % 700, f"common phrase {k} of five")
+        texts.append(" ".join(parts))
+    texts.append(texts[0].replace("w0x9 ", "other "))
+    compared = []
+
+    def keep(df, name, keep=ngram_join.keep):
+        out = keep(df, name)
+        compared.append(out.count() if name in ("central-pairs", "open-pairs") else 0)
+        return out
+
+    monkeypatch.setattr(ngram_join, "keep", keep)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_jaccard_components(docs).collect()}
+    assert got == {i: i % 240 for i in range(241)}
+    assert sum(compared) < len(texts)
+
+
+def test_similar_sets_keep_a_signature_in_common():
+    # Sets at the largest difference allowed, whatever signatures are the most shared ones.
+    rng = np.random.default_rng(8)
+    for percent in (60, 80, 90):
+        for size in (2, 5, 8, 9, 11, 17, 30, 64, 150, 700):
+            for _ in range(20):
+                a = rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+                gone = rng.integers(0, size * (100 - percent) // 100 + 1)
+                new = max(0, (100 * (size - gone) - percent * size) // percent)
+                b = np.sort(np.concatenate((a[gone:], rng.integers(0, 1 << 63, new, np.uint64) * np.uint64(2))))
+                one, two = (set(ngram_join.signatures(x, percent).tolist()) for x in (np.sort(a), b))
+                ranks = dict(zip(sorted(one | two), rng.permutation(len(one | two)).tolist(), strict=True))
+                kept = []
+                for signed in (one, two):
+                    bands = {}
+                    for s in sorted(signed, key=ranks.get):
+                        bands.setdefault(s % (1 << ngram_join.BAND_BITS), []).append(s)
+                    kept.append({s for i, ranked in bands.items() for s in ranked[ngram_join.crowded(i, percent) :]})
+                assert kept[0] & kept[1]
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     for n in (1, 40, 256, 257, 1000, 4097):
