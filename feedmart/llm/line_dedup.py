@@ -2,18 +2,18 @@
 
 The non-blank lines of all documents form one long sequence of line ids, whose
 suffixes are sorted into groups by prefix doubling: round ``k`` names the
-``2**k`` lines from each position by the names of their two halves, and
-suffixes whose name is unique drop out, so later rounds touch repeated text
-only.  Suffixes that still share a name are an interval of the suffix array
-whose common prefix has at least so many lines.  Two overlapping blocks of
-lines cover any run between two powers of two, so the intervals tell for every
-run whether it occurred before; all copies but the first are deleted.
+``2**k`` lines from each position by the names of their two halves.  Two
+overlapping blocks of lines cover any run between two powers of two.  A name
+depends on its lines alone, so all rounds are made beside the text, and one
+grouping of all documents follows: suffixes that share the names of a run are
+an interval of the suffix array whose common prefix has at least so many lines.
+It tells for every run whether it occurred before; all copies but the first are
+deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from feedmart.sources.tables import load
 #: Words that a repeated run of lines must have.
 LEAST_WORDS = 50
 _KEY = ["doc_id", "text_hash"]
-_LINES = "doc_id long, text_hash long, line int, at int, name long, runs array<int>"
+_RUNS = "doc_id long, text_hash long, first int, last int, length int, head long, tail long"
 
 
 def shortest_runs(counts: np.ndarray, texts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +49,24 @@ def shortest_runs(counts: np.ndarray, texts: np.ndarray, words: int) -> tuple[np
     return runs // (n + 1), runs % (n + 1)
 
 
-def _lines(words: int):
-    """The non-blank lines of each text: number, place among all lines, name, and lengths of the shortest runs from it."""
+def block_names(names: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the first and the last block of each run, in lines named ``names``.
+
+    Blocks have the largest power of two of lines that fits into the run, so both cover all of it.
+    """
+    heads, tails = np.empty(len(starts), np.uint64), np.empty(len(starts), np.uint64)
+    size, longest = 1, lengths.max(initial=0)
+    while size <= longest:
+        here = np.flatnonzero((lengths >= size) & (lengths < 2 * size))
+        heads[here] = names[starts[here]]
+        tails[here] = names[starts[here] + lengths[here] - size]
+        names = mix(mix(names[:-size]) + names[size:])
+        size *= 2
+    return heads, tails
+
+
+def _runs(words: int):
+    """The shortest runs of each text: first and last line number, lines that aren't blank, and names of both blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,64 +82,42 @@ def _lines(words: int):
                 counts = np.diff(np.append(begins, len(new)))
                 # A line's name depends on its words and their order, not on the white space between them.
                 place = (np.arange(len(new)) - np.repeat(begins, counts)).astype(np.uint64)
-                names = mix(np.add.reduceat(mix(found.hashes + place * np.uint64(0x9E3779B97F4A7C15)), begins)).view(np.int64)
+                names = mix(np.add.reduceat(mix(found.hashes + place * np.uint64(0x9E3779B97F4A7C15)), begins))
                 rows, all_lines = row_of_word[begins], line_of_word[begins]
-                first_of_row = np.searchsorted(rows, np.arange(part.num_rows + 1))
                 text_starts = np.concatenate(([0], np.cumsum([len(t.as_buffer()) + 1 if t.is_valid else 1 for t in part.column("text")])[:-1]))
-                first_line = np.searchsorted(breaks, text_starts)
+                line_numbers = (all_lines - np.searchsorted(breaks, text_starts)[rows]).astype(np.int32)
                 starts, lengths = shortest_runs(counts, rows, words)
-                offsets = np.searchsorted(starts, np.arange(len(begins) + 1))
-                at = pa.array(rows)
+                heads, tails = block_names(names, starts, lengths)
+                at = pa.array(rows[starts])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(at),
                         part.column("text_hash").take(at),
-                        pa.array((np.arange(len(begins)) - first_of_row[rows]).astype(np.int32)),
-                        pa.array((all_lines - first_line[rows]).astype(np.int32)),
-                        pa.array(names),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(lengths, pa.int32())),
+                        pa.array(line_numbers[starts]),
+                        pa.array(line_numbers[starts + lengths - 1]),
+                        pa.array(lengths.astype(np.int32)),
+                        pa.array(heads.view(np.int64)),
+                        pa.array(tails.view(np.int64)),
                     ],
-                    names=["doc_id", "text_hash", "line", "at", "name", "runs"],
+                    names=["doc_id", "text_hash", "first", "last", "length", "head", "tail"],
                 )
 
     return run
 
 
-def _repeated(suffixes: DataFrame) -> DataFrame:
-    """The suffixes whose name another suffix has too."""
-    shared = suffixes.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    return suffixes.join(shared, "name", "left_semi")
-
-
 def repeated_runs(docs: DataFrame, words: int = LEAST_WORDS) -> DataFrame:
     """Lines that belong to a later copy of a run of lines with ``words`` or more words.
 
-    Expects ``doc_id``, ``text_hash`` and ``text``, once for each document.  Returns ``doc_id``,
+    Expects ``doc_id``, ``text_hash`` and ``text``; rows that repeat count once.  Returns ``doc_id``,
     ``text_hash`` and ``cuts``, the first and last line numbers (from 0, blank lines counted) of
     runs to delete.  Copies are ordered by ``doc_id``, ``text_hash`` and line.
     """
-    lines = keep(docs.select(*_KEY, "text").mapInArrow(_lines(words), _LINES), "lines")  # read twice below
-    level = keep(_repeated(lines), "repeated-lines")
-    runs = level.select(*_KEY, "line", F.explode("runs").alias("length"))
-    found, size = [], 1
-    while True:
-        here = runs.where((F.col("length") >= size) & (F.col("length") < 2 * size))
-        head = level.select(*_KEY, "line", F.col("name").alias("head"), F.col("at").alias("first"))
-        tail = level.select(*_KEY, F.col("line").alias("tail_line"), F.col("name").alias("tail"), F.col("last_at" if size > 1 else "at").alias("last"))
-        named = here.join(head, [*_KEY, "line"]).withColumn("tail_line", F.col("line") + F.col("length") - size).join(tail, [*_KEY, "tail_line"])
-        place = F.struct(*_KEY, "line")
-        copies = ["length", "head", "tail"]
-        original = named.groupBy(*copies).agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
-        found.append(named.join(original, copies).where(~place.eqNullSafe(F.col("original"))).select(*_KEY, "first", "last"))
-        if 2 * size > words:  # a shortest run has a word or more in each line
-            break
-        later = level.select(*_KEY, (F.col("line") - size).alias("line"), F.col("name").alias("next"), F.col("last_at" if size > 1 else "at").alias("last_at"))
-        longer = level.drop("last_at").join(later, [*_KEY, "line"]).withColumn("name", F.xxhash64("name", "next")).drop("next")
-        size *= 2
-        level = keep(_repeated(longer), f"repeated-{size}-lines")
-        if level.isEmpty():
-            break
-    return reduce(DataFrame.union, found).groupBy(*_KEY).agg(F.collect_set(F.struct("first", "last")).alias("cuts"))
+    runs = keep(docs.select(*_KEY, "text").mapInArrow(_runs(words), _RUNS), "line-runs")  # read twice below
+    place, copies = F.struct(*_KEY, "first"), ["length", "head", "tail"]
+    original = runs.groupBy(*copies).agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
+    # Merged, as a broadcast would gather the originals, which grow with the corpus, in the driver.
+    later = runs.join(original.hint("merge"), copies).where(~place.eqNullSafe(F.col("original")))
+    return later.groupBy(*_KEY).agg(F.collect_set(F.struct("first", "last")).alias("cuts"))
 
 
 def _cut(text: str, cuts: list[dict]) -> tuple[str, int]:
@@ -159,7 +153,7 @@ def delete_repeated_lines(docs: DataFrame, words: int = LEAST_WORDS, removed: st
     the lines on both sides of them go.  Rows with equal ``doc_id`` and text count as one document and stay equal.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    cuts = settle("line-cuts", lambda: repeated_runs(texts.dropDuplicates(_KEY), words)).select(
+    cuts = settle("line-cuts", lambda: repeated_runs(texts, words)).select(
         F.coalesce("doc_id", F.lit(0)).alias("cut_id"), F.col("doc_id").isNull().alias("cut_null"), F.col("text_hash").alias("cut_hash"), "cuts"
     )
     others = [c for c in docs.columns if c != "text"]

@@ -13,7 +13,7 @@ from feedmart.llm.chat import format_chats, read_chats
 from feedmart.llm.decontaminate import find_phrases
 from feedmart.llm.html_text import extract_text
 from feedmart.llm.language_model import score_texts
-from feedmart.llm.line_dedup import delete_repeated_lines
+from feedmart.llm.line_dedup import delete_repeated_lines, repeated_runs
 from feedmart.llm.toxicity import letter_model, restore, toxic_documents_job, toxicity_scores
 from tests.llm.helpers import ODD_TEXTS, documents, fold, words
 
@@ -41,6 +41,17 @@ def test_repeated_runs_of_lines_match_a_plain_search(spark):
     assert got == expected
 
 
+def test_longer_runs_of_lines_need_no_more_joins(spark, capsys):
+    text = "\n".join(f"w{i}" for i in range(70))
+    docs = spark.createDataFrame([(1, 1, text), (2, 1, text), (2, 1, text), (None, 1, "alone")], "doc_id long, text_hash long, text string")
+    for size in (2, 64):
+        runs = repeated_runs(docs, size)
+        runs.explain()
+        assert capsys.readouterr().out.count("Join") == 1
+        (row,) = runs.collect()
+        assert row.doc_id == 2 and sorted(tuple(c) for c in row.cuts) == [(k, k + size - 1) for k in range(71 - size)]
+
+
 def test_phrases_match_a_plain_search(spark):
     items = spark.createDataFrame([(1, "ONE two"), (2, "b a b a"), (3, ""), (4, None), (5, "absent")], "item_id long, text string")
     got = {r.doc_id: r for r in find_phrases(documents(spark), items, size=3).collect()}
